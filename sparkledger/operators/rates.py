@@ -30,6 +30,14 @@ STALE_DAYS = 30
 DEFAULT_PROVIDER_ORDER = [("frankfurter", True), ("yahoo", True), ("frankfurter", False), ("yahoo", False)]
 
 
+def _missing_in(df: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose book, pair and date have no row in ``existing`` (NULL codes match NULL)."""
+    keys = ["book_id", "from_ccy", "to_ccy", "date"]
+    ex = existing.select(*[F.col(k).alias(f"_ex_{k}") for k in keys])
+    cond = [df[k].eqNullSafe(ex[f"_ex_{k}"]) for k in keys]
+    return df.join(ex, cond, "left_anti")
+
+
 def _inverse(rate):
     return F.round(F.lit(1).cast("decimal(1,0)") / rate, 12).cast(RATE)
 
@@ -141,8 +149,7 @@ def inverse_rates(primary: DataFrame) -> DataFrame:
     inv = primary.where(F.col("rate") > 0).select(
         "book_id", F.col("to_ccy").alias("from_ccy"), F.col("from_ccy").alias("to_ccy"), "date",
         _inverse(F.col("rate")).alias("rate"), F.concat("source", F.lit("-derived")).alias("source"))
-    return inv.join(primary.select("book_id", "from_ccy", "to_ccy", "date"),
-                    ["book_id", "from_ccy", "to_ccy", "date"], "left_anti")
+    return _missing_in(inv, primary)
 
 
 def cross_rates(rates: DataFrame, base: DataFrame) -> DataFrame:
@@ -158,8 +165,7 @@ def cross_rates(rates: DataFrame, base: DataFrame) -> DataFrame:
              .select("book_id", F.col("_a").alias("from_ccy"), F.col("_b").alias("to_ccy"), "date",
                      F.round(F.col("_ra") / F.col("_rb"), 12).cast(RATE).alias("rate"),
                      F.lit("cross-derived").alias("source")))
-    return pairs.join(rates.select("book_id", "from_ccy", "to_ccy", "date"),
-                      ["book_id", "from_ccy", "to_ccy", "date"], "left_anti")
+    return _missing_in(pairs, rates)
 
 
 def merge_rates(providers: DataFrame, fx_quotes: DataFrame, base: DataFrame) -> DataFrame:
@@ -182,11 +188,15 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 
 
 def rate_coverage(rates: DataFrame) -> DataFrame:
-    """Per book, pair and source: first and last date and the number of dates."""
-    return (rates.groupBy("book_id", "from_ccy", "to_ccy", "source")
+    """Per book, pair and source: first and last date and the number of dates.
+
+    A pair with an unknown (NULL) code has a NULL pair text; such rows of a
+    book and source form one group.
+    """
+    pair = F.concat("from_ccy", F.lit("/"), "to_ccy").alias("pair")
+    return (rates.groupBy("book_id", pair, "source")
             .agg(F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("days"))
-            .select("book_id", F.concat("from_ccy", F.lit("/"), "to_ccy").alias("pair"), "source",
-                    "first", "last", "days"))
+            .select("book_id", "pair", "source", "first", "last", "days"))
 
 
 def convert(facts: DataFrame, rates: DataFrame, base: DataFrame, date_col: str, amount_col: str | None,
