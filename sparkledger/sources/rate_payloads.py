@@ -12,7 +12,7 @@ the payload table is read once and split by provider.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.core import RATE
@@ -68,13 +68,15 @@ def parse_chart_rates(payloads: DataFrame) -> DataFrame:
     p = payloads.where(F.col("provider") == "yahoo")
     schema = ("struct<chart: struct<result: array<struct<timestamp: array<bigint>, "
               "indicators: struct<quote: array<struct<close: array<string>>>>>>>>")
-    res = F.from_json("body", schema).getField("chart").getField("result")
-    first = F.try_element_at(res, F.lit(1))
-    closes = F.try_element_at(first.getField("indicators").getField("quote"), F.lit(1)).getField("close")
     direct = F.col("request") == F.concat("from_ccy", "to_ccy", F.lit("=X"))
-    bars = p.select("payload_id", "fetched_at", "from_ccy", "to_ccy", direct.alias("_direct"),
-                    F.explode(F.arrays_zip(first.getField("timestamp").alias("ts"),
-                                           closes.alias("close"))).alias("_bar"))
+    # Parse each body once; later steps only read fields of the parsed result.
+    docs = p.select("payload_id", "fetched_at", "from_ccy", "to_ccy", direct.alias("_direct"),
+                    F.try_element_at(F.from_json("body", schema).getField("chart").getField("result"),
+                                     F.lit(1)).alias("_res"))
+    closes = F.try_element_at(F.col("_res.indicators.quote"), F.lit(1)).getField("close")
+    bars = docs.select("payload_id", "fetched_at", "from_ccy", "to_ccy", "_direct",
+                       F.explode(F.arrays_zip(F.col("_res.timestamp").alias("ts"),
+                                              closes.alias("close"))).alias("_bar"))
     close = F.expr(f"try_cast(_bar.close AS {_NUM})")
     value = F.when(F.col("_direct"), F.col("_close")).otherwise(F.lit(1).cast("decimal(1,0)") / F.col("_close"))
     vals = (bars.select("*", _utc_day(F.col("_bar.ts") + 3600).alias("date"), close.alias("_close"))
@@ -82,9 +84,9 @@ def parse_chart_rates(payloads: DataFrame) -> DataFrame:
             .where(F.col("date") <= _utc_day(F.unix_seconds("fetched_at")))
             .select("payload_id", "fetched_at", "from_ccy", "to_ccy", "_direct", "date",
                     value.alias("_value")))
-    has_direct = vals.where("_direct").select("from_ccy", "to_ccy").distinct()
-    usable = vals.where("_direct").unionByName(
-        vals.where(~F.col("_direct")).join(has_direct, ["from_ccy", "to_ccy"], "left_anti"))
+    # Provider payloads are a fixed, small set, so a window over each pair is cheap.
+    has_direct = F.max(F.col("_direct").cast("int")).over(Window.partitionBy("from_ccy", "to_ccy"))
+    usable = vals.withColumn("_has_direct", has_direct).where(F.col("_direct") | (F.col("_has_direct") == 0))
     cands = (usable.groupBy("payload_id", "fetched_at", "from_ccy", "to_ccy", "date")
              .agg(F.max("_value").alias("_value"))
              .select("payload_id", "fetched_at", "from_ccy", "to_ccy", "date",
