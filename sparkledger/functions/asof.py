@@ -61,7 +61,8 @@ def asof_lookup(facts: DataFrame, series: DataFrame, fact_keys: list[Column], se
     ``fact_keys`` are expressions over ``facts`` matched in order to
     ``series_keys``; a NULL key skips the lookup. Without a value on or before
     the date, the series' earliest value is used when ``fallback_earliest``,
-    else NULL. The series must hold one row per key and date.
+    else NULL. A fact without a date gets NULL. The series must hold one
+    row per key and date.
     """
     kcols = [f"_asof_k{i}" for i in range(len(series_keys))]
     f = facts.select("*", *[k.alias(c) for k, c in zip(fact_keys, kcols)], fact_date.alias("_asof_d"))
@@ -76,7 +77,7 @@ def asof_lookup(facts: DataFrame, series: DataFrame, fact_keys: list[Column], se
         day = F.when(F.col("_asof_d") < F.col("_asof_first"), F.col("_asof_first")).otherwise(F.least("_asof_d", "_asof_last"))
     else:
         day = F.when(F.col("_asof_d") >= F.col("_asof_first"), F.least("_asof_d", "_asof_last"))
-    f = f.withColumn("_asof_day", F.coalesce(day, F.col("_asof_d")))
+    f = f.withColumn("_asof_day", F.when(F.col("_asof_d").isNotNull(), F.coalesce(day, F.col("_asof_d"))))
     dense = dense_series(series, series_keys, date_col, value_col, monthly)
     dense = dense.select(*[F.col(s).alias(c) for s, c in zip(series_keys, kcols)], "_asof_day", "_asof_value")
     out = f.join(dense, kcols + ["_asof_day"], "left").withColumnRenamed("_asof_value", out_col)
