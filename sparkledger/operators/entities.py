@@ -98,3 +98,26 @@ def connect_books(book_meta: DataFrame, accounts: DataFrame, txns: DataFrame,
         "book_id", status.alias("status"), reason.alias("reason"), "base_currency",
         F.coalesce("accounts", F.lit(0)).cast("long").alias("accounts"),
         F.when(has_acct, F.coalesce("_tx", F.lit(0))).otherwise(0).cast("long").alias("transactions"))
+
+
+# Reference SQL (DuckDB, over the raw tables under their own names) for the
+# base currency without an override, written from its definition.
+BASE_CURRENCY_SQL = """
+WITH bk AS (SELECT book_id FROM book_meta UNION SELECT book_id FROM accounts),
+prop AS (
+  SELECT book_id, max(z_stringvalue) AS v FROM book_meta
+  WHERE section = 'property' AND z_name = 'homeCurrencyCode' AND z_stringvalue IS NOT NULL AND z_stringvalue <> ''
+  GROUP BY book_id
+),
+cnt AS (
+  SELECT book_id, zcurrency, count(*) AS n FROM accounts
+  WHERE z_deletioncount = 0 AND zcurrency IS NOT NULL GROUP BY 1, 2
+),
+top AS (
+  SELECT book_id, zcurrency FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY n DESC, zcurrency) AS rn FROM cnt) WHERE rn = 1
+)
+SELECT bk.book_id, coalesce(prop.v, top.zcurrency) AS base_currency,
+       CASE WHEN prop.v IS NOT NULL THEN 'property' WHEN top.zcurrency IS NOT NULL THEN 'accounts' END AS source
+FROM bk LEFT JOIN prop ON prop.book_id = bk.book_id LEFT JOIN top ON top.book_id = bk.book_id
+"""
