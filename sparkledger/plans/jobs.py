@@ -126,7 +126,7 @@ def rebase_ledger(spark: SparkSession, path: str, base: str = "EUR", as_of=DEFAU
     root = output_dir(spark, out, "rebase")
     lg = Ledger.load(spark, path, as_of=as_of, base=base)
     lg.base.write.mode("overwrite").parquet(f"{root}/base")
-    (lg.rates.repartition("book_id").write.mode("overwrite").partitionBy("book_id", "from_ccy", "to_ccy")
+    (lg.rates.repartition("book_id", "from_ccy", "to_ccy").write.mode("overwrite").partitionBy("book_id", "from_ccy", "to_ccy")
      .parquet(f"{root}/rates"))
     stored_base = spark.read.schema("book_id bigint, base_currency string, source string").parquet(f"{root}/base")
     stored_rates = _read_rates(spark, f"{root}/rates")

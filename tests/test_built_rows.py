@@ -114,3 +114,12 @@ def test_inverse_and_cross_rates(spark):
     assert got == {("EUR", "USD"): (2.0, "book"), ("GBP", "USD"): (4.0, "book"), ("USD", "GBP"): (0.3, "book"),
                    ("USD", "EUR"): (0.5, "book-derived"),
                    ("EUR", "GBP"): (0.5, "cross-derived"), ("GBP", "EUR"): (2.0, "cross-derived")}
+
+
+def test_category_tree_deeper_than_one_pass(spark):
+    chain = [_tag(1, 1, "L0", None)] + [_tag(1, i, f"L{i - 1}", i - 1) for i in range(2, 12)]
+    df = spark.createDataFrame(chain, RAW_SCHEMAS["tags"])
+    tree = N.category_tree(df, E.entity_map(_meta(spark)))
+    got = {r.id: (r.depth, r.full_name) for r in tree.collect()}
+    assert len(got) == 11
+    assert got[11] == (10, ":".join(f"L{i}" for i in range(11)))
