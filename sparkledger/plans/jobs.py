@@ -52,6 +52,17 @@ RATE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("
                             T.StructField("from_ccy", T.StringType()), T.StructField("to_ccy", T.StringType())])
 
 
+def _write_rates(rates: DataFrame, where: str) -> None:
+    """Store a rate table hash-partitioned by book and pair, each file sorted by book, pair and date.
+
+    No folder per book or pair: with many books that would be millions of
+    small files. Sorted files let a reader skip row groups by book.
+    """
+    keys = ["book_id", "from_ccy", "to_ccy"]
+    (rates.repartition(*keys).sortWithinPartitions(*keys, "date")
+     .write.mode("overwrite").parquet(where))
+
+
 def _read_rates(spark, where: str) -> DataFrame:
     return spark.read.schema(RATE_SCHEMA).parquet(where).select(*X.RATE_COLUMNS)
 
@@ -67,8 +78,7 @@ def sync_rates(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | N
     root = output_dir(spark, out, "rates")
     lg = Ledger.load(spark, path, as_of=as_of, rate_preferences=preferences)
     rates = lg.rates.join(lg.accepted, "book_id", "left_semi")
-    (rates.repartition("book_id", "from_ccy", "to_ccy").write.mode("overwrite")
-     .partitionBy("book_id", "from_ccy", "to_ccy").parquet(f"{root}/rates"))
+    _write_rates(rates, f"{root}/rates")
     stored = _read_rates(spark, f"{root}/rates")
     X.rate_coverage(stored).write.mode("overwrite").parquet(f"{root}/coverage")
     S.csv_rejects(lg.payloads).write.mode("overwrite").parquet(f"{root}/payload_rejects")
@@ -126,8 +136,7 @@ def rebase_ledger(spark: SparkSession, path: str, base: str = "EUR", as_of=DEFAU
     root = output_dir(spark, out, "rebase")
     lg = Ledger.load(spark, path, as_of=as_of, base=base)
     lg.base.write.mode("overwrite").parquet(f"{root}/base")
-    (lg.rates.repartition("book_id", "from_ccy", "to_ccy").write.mode("overwrite").partitionBy("book_id", "from_ccy", "to_ccy")
-     .parquet(f"{root}/rates"))
+    _write_rates(lg.rates, f"{root}/rates")
     stored_base = spark.read.schema("book_id bigint, base_currency string, source string").parquet(f"{root}/base")
     stored_rates = _read_rates(spark, f"{root}/rates")
     return X.convert(lg.lines, stored_rates, stored_base, "date", "amount").select(*REBASE_COLUMNS)
