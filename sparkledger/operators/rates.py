@@ -233,3 +233,29 @@ def latest_fx(facts: DataFrame, latest: DataFrame, base: DataFrame, ccy_col: str
 def transaction_rates(splits_base: DataFrame) -> DataFrame:
     """One rate per transaction: the highest non-null rate among its lines."""
     return splits_base.groupBy("book_id", "transaction_id").agg(F.max("fx_rate").alias("fx_rate"))
+
+
+# Reference SQL (DuckDB, over fx_quotes under its own name) for the book's
+# own rates, written from their definition. The inverse is computed exactly
+# in integers: 1 / rate to 12 decimals, rounded half away from zero.
+BOOK_RATES_SQL = """
+WITH q AS (
+  SELECT book_id, zfromcurrency AS f, ztocurrency AS t, z_pk,
+         DATE '2001-01-01' + CAST(floor(zquotedate / 86400) AS INTEGER) AS date,
+         CASE WHEN zexchangerate IS NULL OR zexchangerate = 0 THEN zmanualexchangerate ELSE zexchangerate END AS rate
+  FROM fx_quotes WHERE z_deletioncount = 0
+),
+g AS (SELECT *, CAST(rate * 1000000000000 AS HUGEINT) AS r FROM q WHERE rate > 0),
+c AS (
+  SELECT book_id, f AS from_ccy, t AS to_ccy, date, CAST(rate AS DECIMAL(19, 12)) AS rate, 2 AS prio, z_pk FROM g
+  UNION ALL
+  SELECT book_id, t, f, date,
+         CAST(CAST((2 * CAST('1000000000000000000000000' AS HUGEINT) + r) // (2 * r) AS DECIMAL(38, 0))
+              * CAST('0.000000000001' AS DECIMAL(13, 12)) AS DECIMAL(19, 12)), 1, z_pk
+  FROM g
+),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY book_id, from_ccy, to_ccy, date ORDER BY prio, z_pk DESC) AS rn FROM c
+)
+SELECT book_id, from_ccy, to_ccy, date, rate, 'book' AS source FROM k WHERE rn = 1
+"""

@@ -148,3 +148,35 @@ def provider_series(payloads: DataFrame) -> DataFrame:
     return (parse_daily_rates(payloads).withColumn("provider", F.lit("frankfurter"))
             .unionByName(parse_chart_rates(payloads).withColumn("provider", F.lit("yahoo")))
             .unionByName(read_rate_csv(payloads).withColumn("provider", F.lit("csv"))))
+
+
+# Reference SQL (DuckDB, over rate_payloads under its own name) for the CSV
+# reader, written from its definition.
+READ_RATE_CSV_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT payload_id, fetched_at, regexp_extract(request, '^(.*)-([^-]*)$', 1) AS from_ccy,
+         regexp_replace(regexp_extract(request, '^(.*)-([^-]*)$', 2), '\.csv$', '') AS to_ccy,
+         string_split_regex(body, '\r?\n') AS ls
+  FROM rate_payloads WHERE provider = 'csv'
+),
+n AS (SELECT payload_id, fetched_at, from_ccy, to_ccy, ls, unnest(generate_series(1, len(ls))) AS pos FROM p),
+f AS (
+  SELECT payload_id, fetched_at, from_ccy, to_ccy, pos, string_split(ls[pos], ',') AS parts
+  FROM n WHERE pos > 1 AND ls[pos] <> ''
+),
+v AS (
+  SELECT payload_id, fetched_at, from_ccy, to_ccy, pos, parts[1] AS date_text,
+         TRY_CAST(parts[2] AS DECIMAL(38, 18)) AS num,
+         CASE WHEN parts[3] IS NULL OR trim(parts[3]) = '' THEN 'csv' ELSE parts[3] END AS source
+  FROM f
+),
+k AS (
+  SELECT from_ccy, to_ccy, TRY_CAST(date_text AS DATE) AS date, round(num, 12) AS rate, source,
+         row_number() OVER (PARTITION BY from_ccy, to_ccy, TRY_CAST(date_text AS DATE)
+                            ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS rn
+  FROM v
+  WHERE regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(date_text AS DATE) IS NOT NULL
+    AND num > 0
+)
+SELECT from_ccy, to_ccy, date, rate, source FROM k WHERE rn = 1
+"""
