@@ -180,3 +180,28 @@ k AS (
 )
 SELECT from_ccy, to_ccy, date, rate, source FROM k WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for the daily-rate JSON parser, written from its definition.
+PARSE_DAILY_RATES_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT payload_id, fetched_at, from_ccy, CAST(body AS JSON) AS doc
+  FROM rate_payloads WHERE provider = 'frankfurter' AND json_valid(body)
+),
+d AS (
+  SELECT p.payload_id, p.fetched_at, p.from_ccy, e.key AS day, e.value AS codes, e.id AS did
+  FROM p, json_each(p.doc, '$.rates') e
+),
+c AS (
+  SELECT d.payload_id, d.fetched_at, d.from_ccy, d.day, d.did, e.key AS to_ccy, e.id AS cid,
+         TRY_CAST(CAST(e.value AS VARCHAR) AS DECIMAL(38, 18)) AS num
+  FROM d, json_each(d.codes) e
+),
+k AS (
+  SELECT from_ccy, to_ccy, TRY_CAST(day AS DATE) AS date, round(num, 12) AS rate,
+         row_number() OVER (PARTITION BY from_ccy, to_ccy, TRY_CAST(day AS DATE)
+                            ORDER BY fetched_at DESC, payload_id DESC, did DESC, cid DESC) AS rn
+  FROM c
+  WHERE regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL AND num > 0
+)
+SELECT from_ccy, to_ccy, date, rate, 'frankfurter' AS source FROM k WHERE rn = 1
+"""

@@ -13,6 +13,7 @@ from compare import assert_same_rows, duck
 CASES = [
     ("read_rate_csv", R.read_rate_csv, S.READ_RATE_CSV_SQL),
     ("book_rates", R.book_rates, X.BOOK_RATES_SQL),
+    ("parse_daily_rates", R.parse_daily_rates, S.PARSE_DAILY_RATES_SQL),
 ]
 
 
