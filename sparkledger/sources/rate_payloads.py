@@ -205,3 +205,43 @@ k AS (
 )
 SELECT from_ccy, to_ccy, date, rate, 'frankfurter' AS source FROM k WHERE rn = 1
 """
+
+# Reference SQL (DuckDB) for the chart-quote JSON parser, written from its
+# definition. The reverse value 1 / close is computed exactly in integers.
+PARSE_CHART_RATES_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT payload_id, fetched_at, from_ccy, to_ccy, request = from_ccy || to_ccy || '=X' AS direct,
+         CAST(json_extract(CAST(body AS JSON), '$.chart.result[0].timestamp') AS BIGINT[]) AS ts,
+         CAST(json_extract(CAST(body AS JSON), '$.chart.result[0].indicators.quote[0].close') AS VARCHAR[]) AS cl
+  FROM rate_payloads WHERE provider = 'yahoo' AND json_valid(body)
+),
+n AS (
+  SELECT *, unnest(generate_series(1, greatest(coalesce(len(ts), 0), coalesce(len(cl), 0)))) AS i FROM p
+),
+b AS (
+  SELECT payload_id, fetched_at, from_ccy, to_ccy, direct,
+         DATE '1970-01-01' + CAST(floor((ts[i] + 3600) / 86400) AS INTEGER) AS date,
+         TRY_CAST(cl[i] AS DECIMAL(38, 18)) AS close
+  FROM n
+),
+v AS (
+  SELECT payload_id, fetched_at, from_ccy, to_ccy, direct, date,
+         CASE WHEN direct THEN round(close, 12)
+              ELSE CAST(CAST((2 * CAST('1000000000000000000000000000000' AS HUGEINT)
+                              + CAST(close * 1000000000000000000 AS HUGEINT))
+                             // (2 * CAST(close * 1000000000000000000 AS HUGEINT)) AS DECIMAL(38, 0))
+                        * CAST('0.000000000001' AS DECIMAL(13, 12)) AS DECIMAL(38, 12)) END AS value
+  FROM b
+  WHERE close > 0 AND date <= DATE '1970-01-01' + CAST(floor(epoch(fetched_at) / 86400) AS INTEGER)
+),
+u AS (
+  SELECT * FROM v
+  WHERE direct OR NOT EXISTS (SELECT 1 FROM v x WHERE x.direct AND x.from_ccy = v.from_ccy AND x.to_ccy = v.to_ccy)
+),
+m AS (SELECT payload_id, fetched_at, from_ccy, to_ccy, date, max(value) AS rate FROM u GROUP BY 1, 2, 3, 4, 5),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY from_ccy, to_ccy, date ORDER BY fetched_at DESC, payload_id DESC) AS rn
+  FROM m
+)
+SELECT from_ccy, to_ccy, date, rate, 'yahoo' AS source FROM k WHERE rn = 1
+"""

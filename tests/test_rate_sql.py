@@ -14,6 +14,7 @@ CASES = [
     ("read_rate_csv", R.read_rate_csv, S.READ_RATE_CSV_SQL),
     ("book_rates", R.book_rates, X.BOOK_RATES_SQL),
     ("parse_daily_rates", R.parse_daily_rates, S.PARSE_DAILY_RATES_SQL),
+    ("parse_chart_rates", R.parse_chart_rates, S.PARSE_CHART_RATES_SQL),
 ]
 
 
