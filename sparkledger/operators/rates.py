@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.asof import asof_lookup
 from sparkledger.functions.core import RATE, epoch_date, live, rnd
+from sparkledger.operators.entities import BASE_CURRENCY_SQL
+from sparkledger.operators.normalize import LEDGER_CTES_SQL
 
 RATE_COLUMNS = ["book_id", "from_ccy", "to_ccy", "date", "rate", "source"]
 STALE_DAYS = 30
@@ -259,3 +261,23 @@ k AS (
 )
 SELECT book_id, from_ccy, to_ccy, date, rate, 'book' AS source FROM k WHERE rn = 1
 """
+
+# Reference SQL (DuckDB, over the raw tables under their own names) for the
+# pairs each book needs, at the default reporting day 2026-09-06.
+REQUIRED_RATES_SQL = LEDGER_CTES_SQL + """,
+base AS (""" + BASE_CURRENCY_SQL + """),
+lot AS (SELECT book_id, zposition, sum(zlatestunits) AS u FROM lots WHERE z_deletioncount = 0 GROUP BY 1, 2),
+hold AS (
+  SELECT p.book_id, coalesce(s.zcurrency, a.currency) AS currency
+  FROM positions p JOIN lot ON lot.book_id = p.book_id AND lot.zposition = p.z_pk
+  JOIN acct a ON a.book_id = p.book_id AND a.id = p.zaccount AND a.closed = 0
+  JOIN securities s ON s.book_id = p.book_id AND s.z_pk = p.zsecurity AND s.z_deletioncount = 0
+  WHERE p.z_deletioncount = 0 AND abs(lot.u) > 0.000001
+),
+ccy AS (SELECT book_id, currency FROM acct UNION SELECT book_id, currency FROM hold),
+first AS (SELECT book_id, min(date) AS d FROM tx WHERE kind <> 'scheduled' GROUP BY book_id)
+SELECT c.book_id, c.currency AS from_ccy, b.base_currency AS to_ccy, coalesce(f.d, DATE '2025-09-06') AS since
+FROM ccy c JOIN base b ON b.book_id = c.book_id AND b.base_currency IS NOT NULL
+LEFT JOIN first f ON f.book_id = c.book_id
+WHERE c.currency IS NOT NULL AND c.currency <> b.base_currency
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("book_rates", R.book_rates, X.BOOK_RATES_SQL),
     ("parse_daily_rates", R.parse_daily_rates, S.PARSE_DAILY_RATES_SQL),
     ("parse_chart_rates", R.parse_chart_rates, S.PARSE_CHART_RATES_SQL),
+    ("required_rates", R.required_rates, X.REQUIRED_RATES_SQL),
 ]
 
 
