@@ -25,6 +25,7 @@ from sparkledger.functions.asof import asof_lookup
 from sparkledger.functions.core import RATE, epoch_date, live, rnd
 from sparkledger.operators.entities import BASE_CURRENCY_SQL
 from sparkledger.operators.normalize import LEDGER_CTES_SQL
+from sparkledger.sources.rate_payloads import PARSE_CHART_RATES_SQL, PARSE_DAILY_RATES_SQL, READ_RATE_CSV_SQL
 
 RATE_COLUMNS = ["book_id", "from_ccy", "to_ccy", "date", "rate", "source"]
 STALE_DAYS = 30
@@ -281,3 +282,78 @@ FROM ccy c JOIN base b ON b.book_id = c.book_id AND b.base_currency IS NOT NULL
 LEFT JOIN first f ON f.book_id = c.book_id
 WHERE c.currency IS NOT NULL AND c.currency <> b.base_currency
 """
+
+# Reference SQL (DuckDB) for the series chosen per required pair, default
+# order, reporting day 2026-09-06 (fresh means a last date on or after 2026-08-07).
+_SERIES_SQL = ("SELECT from_ccy, to_ccy, date, rate, source, 'frankfurter' AS provider FROM (" + PARSE_DAILY_RATES_SQL
+               + ") UNION ALL SELECT from_ccy, to_ccy, date, rate, source, 'yahoo' FROM (" + PARSE_CHART_RATES_SQL
+               + ") UNION ALL SELECT from_ccy, to_ccy, date, rate, source, 'csv' FROM (" + READ_RATE_CSV_SQL + ")")
+
+_SELECTED_CTES_SQL = """
+WITH series AS (""" + _SERIES_SQL + """),
+req AS (""" + REQUIRED_RATES_SQL + """),
+summ AS (SELECT from_ccy, to_ccy, provider, max(date) AS last_date FROM series GROUP BY 1, 2, 3),
+cand AS (
+  SELECT *, CASE WHEN provider = 'frankfurter' AND fresh THEN 1 WHEN provider = 'yahoo' AND fresh THEN 2
+                 WHEN provider = 'frankfurter' THEN 3 WHEN provider = 'yahoo' THEN 4 END AS rk
+  FROM (SELECT r.book_id, r.from_ccy, r.to_ccy, s.provider, s.last_date, s.last_date >= DATE '2026-08-07' AS fresh
+        FROM req r JOIN summ s ON s.from_ccy = r.from_ccy AND s.to_ccy = r.to_ccy)
+),
+pick AS (
+  SELECT book_id, from_ccy, to_ccy, arg_min(provider, rk) AS provider, arg_min(last_date, rk) AS last_date,
+         arg_min(fresh, rk) AS fresh
+  FROM cand WHERE rk IS NOT NULL GROUP BY 1, 2, 3
+),
+sel AS (
+  SELECT r.book_id, r.from_ccy, r.to_ccy, p.provider, p.last_date,
+         CASE WHEN p.provider IS NULL THEN NULL WHEN p.fresh THEN 'fresh' ELSE 'stale' END AS state
+  FROM req r LEFT JOIN pick p ON p.book_id = r.book_id AND p.from_ccy = r.from_ccy AND p.to_ccy = r.to_ccy
+)"""
+
+SELECT_RATE_SERIES_SQL = _SELECTED_CTES_SQL + """
+SELECT book_id, from_ccy, to_ccy, provider, last_date, state FROM sel
+"""
+
+# Reference SQL (DuckDB) for the merged rate table. Quotients are computed
+# exactly in integers and rounded half away from zero to 12 decimals.
+MERGE_RATES_SQL = _SELECTED_CTES_SQL + """,
+base AS (""" + BASE_CURRENCY_SQL + """),
+prov AS (
+  SELECT sel.book_id, s.from_ccy, s.to_ccy, s.date, s.rate, s.source
+  FROM sel JOIN series s ON s.from_ccy = sel.from_ccy AND s.to_ccy = sel.to_ccy AND s.provider = sel.provider
+),
+bk AS (""" + BOOK_RATES_SQL + """),
+prim AS (
+  SELECT * FROM prov
+  UNION ALL
+  SELECT b.* FROM bk b WHERE NOT EXISTS (
+    SELECT 1 FROM prov p WHERE p.book_id = b.book_id AND p.from_ccy IS NOT DISTINCT FROM b.from_ccy
+      AND p.to_ccy IS NOT DISTINCT FROM b.to_ccy AND p.date = b.date)
+),
+inv AS (
+  SELECT p.book_id, p.to_ccy AS from_ccy, p.from_ccy AS to_ccy, p.date,
+         CAST(CAST((2 * CAST('1000000000000000000000000' AS HUGEINT) + CAST(p.rate * 1000000000000 AS HUGEINT))
+                   // (2 * CAST(p.rate * 1000000000000 AS HUGEINT)) AS DECIMAL(38, 0))
+              * CAST('0.000000000001' AS DECIMAL(13, 12)) AS DECIMAL(19, 12)) AS rate,
+         p.source || '-derived' AS source
+  FROM prim p WHERE p.rate > 0 AND NOT EXISTS (
+    SELECT 1 FROM prim q WHERE q.book_id = p.book_id AND q.from_ccy IS NOT DISTINCT FROM p.to_ccy
+      AND q.to_ccy IS NOT DISTINCT FROM p.from_ccy AND q.date = p.date)
+),
+wi AS (SELECT * FROM prim UNION ALL SELECT * FROM inv),
+tb AS (
+  SELECT w.book_id, w.date, w.from_ccy, CAST(w.rate * 1000000000000 AS HUGEINT) AS r
+  FROM wi w JOIN base b ON b.book_id = w.book_id AND w.to_ccy = b.base_currency
+),
+crs AS (
+  SELECT a.book_id, a.from_ccy, c.from_ccy AS to_ccy, a.date,
+         CAST(CAST((2 * a.r * 1000000000000 + c.r) // (2 * c.r) AS DECIMAL(38, 0))
+              * CAST('0.000000000001' AS DECIMAL(13, 12)) AS DECIMAL(19, 12)) AS rate,
+         'cross-derived' AS source
+  FROM tb a JOIN tb c ON c.book_id = a.book_id AND c.date = a.date AND c.from_ccy <> a.from_ccy
+  WHERE c.r > 0 AND NOT EXISTS (
+    SELECT 1 FROM wi w WHERE w.book_id = a.book_id AND w.from_ccy IS NOT DISTINCT FROM a.from_ccy
+      AND w.to_ccy IS NOT DISTINCT FROM c.from_ccy AND w.date = a.date)
+)
+SELECT book_id, from_ccy, to_ccy, date, rate, source FROM (SELECT * FROM wi UNION ALL SELECT * FROM crs) WHERE rate > 0
+"""

@@ -16,6 +16,8 @@ CASES = [
     ("parse_daily_rates", R.parse_daily_rates, S.PARSE_DAILY_RATES_SQL),
     ("parse_chart_rates", R.parse_chart_rates, S.PARSE_CHART_RATES_SQL),
     ("required_rates", R.required_rates, X.REQUIRED_RATES_SQL),
+    ("select_rate_series", R.select_rate_series, X.SELECT_RATE_SERIES_SQL),
+    ("merge_rates", R.merge_rates, X.MERGE_RATES_SQL),
 ]
 
 
