@@ -357,3 +357,27 @@ crs AS (
 )
 SELECT book_id, from_ccy, to_ccy, date, rate, source FROM (SELECT * FROM wi UNION ALL SELECT * FROM crs) WHERE rate > 0
 """
+
+# Reference SQL (DuckDB) for split lines in the base currency: an as-of join
+# on the merged rate table, else the pair's earliest rate.
+SPLITS_IN_BASE_CTES_SQL = LEDGER_CTES_SQL + """,
+rates AS (""" + MERGE_RATES_SQL + """),
+base AS (""" + BASE_CURRENCY_SQL + """),
+x AS (SELECT l.*, b.base_currency FROM ln l LEFT JOIN base b ON b.book_id = l.book_id),
+a AS (
+  SELECT x.*, r.rate AS asof_rate FROM x ASOF LEFT JOIN rates r
+    ON r.book_id = x.book_id AND r.from_ccy = x.currency AND r.to_ccy = x.base_currency AND x.date >= r.date
+),
+e AS (SELECT book_id, from_ccy, to_ccy, arg_min(rate, date) AS first_rate FROM rates GROUP BY 1, 2, 3),
+sb AS (
+  SELECT a.book_id, a.id, a.transaction_id, a.date, a.account_id, a.currency, a.kind, a.category_id, a.category,
+         a.category_kind, a.amount, a.is_transfer, a.excluded, a.base_currency,
+         CASE WHEN a.currency = a.base_currency THEN CAST(1 AS DECIMAL(19, 12))
+              ELSE coalesce(a.asof_rate, e.first_rate) END AS fx_rate
+  FROM a LEFT JOIN e ON e.book_id = a.book_id AND e.from_ccy = a.currency AND e.to_ccy = a.base_currency
+),
+sbx AS (SELECT *, round(amount * fx_rate, 2) AS amount_base FROM sb)"""
+
+SPLITS_IN_BASE_SQL = SPLITS_IN_BASE_CTES_SQL + """
+SELECT * FROM sbx
+"""
