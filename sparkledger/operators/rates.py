@@ -381,3 +381,7 @@ sbx AS (SELECT *, round(amount * fx_rate, 2) AS amount_base FROM sb)"""
 SPLITS_IN_BASE_SQL = SPLITS_IN_BASE_CTES_SQL + """
 SELECT * FROM sbx
 """
+
+TRANSACTION_RATES_SQL = SPLITS_IN_BASE_CTES_SQL + """
+SELECT book_id, transaction_id, max(fx_rate) AS fx_rate FROM sbx GROUP BY 1, 2
+"""
