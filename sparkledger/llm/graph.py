@@ -1,0 +1,53 @@
+"""Connected components of a table of links, by repeated joins and minima."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkledger.functions.store import checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a table once and cut its lineage.
+
+    It goes to the session's shared checkpoint folder, so later stages survive
+    lost executors. A session without such a folder gets a persisted table.
+    """
+    return df.checkpoint() if checkpoint_dir(df) else df.persist()
+
+
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour or itself."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    return (both.join(low, "a").where("b > a and b > low")
+            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+
+
+def _children_to_smallest(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; edges have a > b."""
+    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(low.select("a", F.col("low").alias("b"))).distinct()
+
+
+def components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """The smallest id that each linked id reaches: columns ``id`` and ``component``.
+
+    Each pass hangs every node's neighbours under the smallest one around it,
+    until all trees are stars; the number of passes grows with the logarithm
+    of the longest chain. Ids without links do not appear. Loops and repeated
+    links are harmless.
+    """
+    edges = stored(links.where(F.col(left) != F.col(right))
+                   .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).distinct())
+    state = None
+    while True:
+        sums = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+        if tuple(sums) == state:
+            break
+        state = tuple(sums)
+        edges = stored(_children_to_smallest(_to_smallest(edges)))
+    roots = edges.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
