@@ -1,8 +1,11 @@
-"""Connected components of a table of links, by repeated joins and minima."""
+"""Connected components of a table of links, and where runs keep what they store."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.store import checkpoint_dir
@@ -17,6 +20,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint() if checkpoint_dir(df) else df.persist()
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run's files, beside the session's checkpoints.
+
+    Only a session without a shared checkpoint folder, which runs on one
+    machine, gets a local temporary one.
+    """
+    return f"{checkpoint_dir(spark.range(0)) or tempfile.mkdtemp()}/{name}-{uuid.uuid4().hex}"
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour or itself."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm import count_tree
-from sparkledger.llm.graph import components, stored
+from sparkledger.llm.links import components, stored
 from sparkledger.llm.words import mix, shingle_sets
 
 #: Independent smallest hashes by which a class finds its pivots.

@@ -31,6 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_EXACT = _CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _POWERS: dict[int, np.ndarray] = {}
@@ -45,8 +46,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _POWERS[int(base)][:n]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Split a text column into runs of rows of at most ``CHUNK_BYTES``.
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Split a text column into runs of rows of at most ``size`` bytes.
 
     Yields (first row, end row, bytes, offsets of the rows in the bytes).
     Nulls count as empty texts.
@@ -57,7 +58,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
         end = min(max(end, row + 1), len(texts))
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
@@ -74,11 +75,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of bytes, letters A-Z as a-z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A hash of each span of bytes; letters A-Z count as a-z unless ``exact``."""
     with np.errstate(over="ignore"):
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
+        np.cumsum((_EXACT if exact else _CODES)[data] * _powers(_BASE, len(data)), out=sums[1:])
         # the inverse power takes out where in the data the span starts
         return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts])
 
