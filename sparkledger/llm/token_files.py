@@ -27,6 +27,8 @@ SHARD_TOKENS = 3_000_000
 STEP_BYTES = 4_000_000
 #: Distinct pieces of text whose ids a task remembers.
 KNOWN_PIECES = 1_500_000
+#: First bytes of the characters beyond ASCII that include white space.
+_MAY_BE_SPACE = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
 
 
 class _Encoder:
@@ -49,10 +51,12 @@ class _Encoder:
         self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 20, np.uint16 if len(self.opens) <= 1 << 16 else np.uint32), 0
 
-    def _encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of new pieces, one after the other, and how many each has."""
-        plain = np.array([p[:1] == b" " and len(p.split()) == 1 and p[1:].isascii() and not p[1:].isspace()
-                          and len(p.split()[0]) == len(p) - 1 and b"<|" not in p for p in pieces], bool)
+    def _encode(self, pieces: list[bytes], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new pieces, one after the other, and how many each has.
+
+        Plain pieces are a space and printing characters. They are encoded as
+        one run of text, where only the first id of each begins with a space.
+        """
         order = np.argsort(~plain, kind="stable")
         n = int(plain.sum())
         run = b"".join(pieces[k] for k in order[:n]).decode()
@@ -77,7 +81,7 @@ class _Encoder:
             return self.ids[:0], np.zeros(len(offsets) - 1, np.int64)
         cut = np.zeros(len(data) + 1, bool)
         after = np.r_[data[1:], np.uint8(0)]
-        cut[:-1] = (data == 32) & (after > 32) & (after != 0x7F) & ~np.isin(after, [0xC2, 0xE1, 0xE2, 0xE3])
+        cut[:-1] = (data == 32) & (after > 32) & (after != 0x7F) & ~np.isin(after, _MAY_BE_SPACE)
         cut[offsets] = True
         starts = np.flatnonzero(cut[:-1])
         ends = np.r_[starts[1:], len(data)]
@@ -88,8 +92,10 @@ class _Encoder:
         new = np.r_[self.keys, np.uint64(0)][place] != keys if len(self.keys) else np.ones(len(keys), bool)
         new |= place == len(self.keys)
         if new.any():
-            raw = data.tobytes()
-            ids, sizes = self._encode([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            raw, first, last = data.tobytes(), starts[first[new]], ends[first[new]]
+            other = np.r_[0, np.cumsum((data <= 32) | (data == 60) | (data == 0x7F) | np.isin(data, _MAY_BE_SPACE))]
+            plain = (data[first] == 32) & (last - first > 1) & (other[last] - other[first] == 1)
+            ids, sizes = self._encode([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], plain)
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.r_[self.ids, np.zeros(max(len(ids), len(self.ids)), self.ids.dtype)]
             self.ids[self.used:self.used + len(ids)] = ids
