@@ -101,3 +101,18 @@ def mixture(documents: DataFrame, weights: list[float], id_col: str = "doc_id",
             .withColumn("block", F.pmod("key", F.lit(BLOCKS)).cast("int")).join(blocks, ["rank", "block"])
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"),
                     "shard", F.xxhash64(F.lit(seed + 1), "key").alias("place")))
+
+
+def mix(documents: DataFrame, weights: list[float], id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        seed: int = 7, levels: int = 4) -> DataFrame:
+    """The mixed corpus: each document as often as it is taken, in a random order, with its own columns.
+
+    Rows are dealt out by a hash of the id, then ordered by shard and at
+    random within each partition, so a document moves once.
+    """
+    taken = (mixture(documents, weights, id_col, text_col, source_col, seed, levels).where("copies > 0")
+             .select(F.col(id_col).alias("_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"),
+                     F.col("shard").alias("_shard"), "place")
+             .withColumn("_place", F.xxhash64("place", "_copy")).drop("place").hint("shuffle_hash"))
+    return (documents.join(taken, F.col(id_col) == F.col("_id")).sortWithinPartitions("_shard", "_place")
+            .select(*(documents[c] for c in documents.columns)))

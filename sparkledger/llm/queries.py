@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import decontaminate, mixing, ngram_join, quality, token_files
+from sparkledger.llm import (credentials, decontaminate, licenses, main_text, mixing, ngram_join, personal_data, quality,
+                             spot_signatures, token_files)
 from sparkledger.llm.links import stored
 
 #: Weights that sources take in turn.
@@ -43,3 +44,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(statistics, _table(spark, folder, "labels").where(~held_out()))
     return (statistics.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return spot_signatures.edit_fingerprints(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return main_text.extract_pages(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return credentials.credential_report(_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return personal_data.personal_data_report(_table(spark, folder, "documents"))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return licenses.find_licences(_table(spark, folder, "documents"))
