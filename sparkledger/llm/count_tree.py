@@ -12,16 +12,16 @@ from __future__ import annotations
 import numpy as np
 
 #: Groups that members are hashed into: the dimensions of a point.
-GROUPS = 48
+GROUPS = 512
 #: Points in a leaf.
 LEAF = 16
 #: Pairs bounded at once.
-STEP = 50_000
+STEP = 20_000
 
 
 def counts(members: np.ndarray) -> np.ndarray:
-    """The point of a set of 64-bit hashes."""
-    return np.bincount((members >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32)
+    """The point of a set of 64-bit hashes; 255 stands for that count or any higher one."""
+    return np.minimum(np.bincount((members >> np.uint64(40)) % np.uint64(GROUPS), minlength=GROUPS), 255).astype(np.uint8)
 
 
 def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -29,12 +29,18 @@ def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def _reaches(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Whether the smaller counts sum up to the least overlap, or may do so."""
+    both = np.minimum(a, b)
+    return (both.sum(axis=1) >= least) | (both == 255).any(axis=1)
+
+
 def may_match(points: np.ndarray, sizes: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
     """Whether the bound of each pair of rows reaches the needed overlap."""
     out = np.zeros(len(i), bool)
     for k in range(0, len(i), STEP):
         a, b = i[k:k + STEP], j[k:k + STEP]
-        out[k:k + STEP] = np.minimum(points[a], points[b]).sum(axis=1) >= needed(sizes[a], sizes[b], percent)
+        out[k:k + STEP] = _reaches(points[a], points[b], needed(sizes[a], sizes[b], percent))
     return out
 
 
@@ -82,8 +88,7 @@ def candidate_pairs(points: np.ndarray, sizes: np.ndarray, classes: np.ndarray,
             continue
         same = (first[level][a] == last[level][a]) & (first[level][b] == last[level][b]) & (first[level][a] == first[level][b])
         a, b = a[~same], b[~same]
-        bound = np.minimum(tops[level][a], tops[level][b]).sum(axis=1)
-        keep = bound >= needed(least[level][a], least[level][b], percent)
+        keep = _reaches(tops[level][a], tops[level][b], needed(least[level][a], least[level][b], percent))
         a, b = a[keep], b[keep]
         if level == 0:
             left.append(order[a])

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,10 +140,11 @@ def _meet(percent: int):
     Hashes shared by few ids pair them directly; those shared by more use a tree.
     """
     def run(table: pa.Table) -> pa.Table:
-        hashes, ids = table.column("hash").to_numpy(), table.column("id").to_numpy()
-        ids, at, own = np.unique(ids, return_index=True, return_inverse=True)
-        sizes, groups = (table.column(c).to_numpy()[at] for c in ("n", "group"))
-        points = np.frombuffer(b"".join(table.column("point").take(pa.array(at)).to_pylist()), np.int32).reshape(-1, count_tree.GROUPS)
+        table = table.combine_chunks()
+        ids, sizes, groups = (table.column(c).to_numpy() for c in ("id", "n", "group"))
+        points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, count_tree.GROUPS)
+        hashes = pa.concat_arrays([c.flatten() for c in table.column("hashes").chunks]).to_numpy()
+        own = np.repeat(np.arange(len(ids)), pc.list_value_length(table.column("hashes")).to_numpy())
         order = np.lexsort((own, hashes))
         own, hashes = own[order], hashes[order]
         cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1], True])
@@ -167,7 +169,7 @@ def _meet(percent: int):
                 i, j = count_tree.candidate_pairs(points[rows], sizes[rows], groups[rows], percent)
                 add(rows[i], rows[j])
         i, j = np.divmod(np.unique(np.concatenate(found)), len(ids))
-        return pa.table({"a": pa.array(ids[i]), "b": pa.array(ids[j])})
+        return pa.table({"a": pa.array(np.minimum(ids[i], ids[j])), "b": pa.array(np.maximum(ids[i], ids[j]))})
     return run
 
 
@@ -210,10 +212,12 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     near = stored(_links(keys.join(pivots, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), sets, percent))
     groups = components(near, "a", "b")
 
-    entries = (sets.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-               .select("id", "n", "group", "point", F.explode("prefix").alias("hash")))
+    # Hashes travel without the points, which join them per document and bucket.
+    group_of = sets.select("id", "n", "point").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    entries = sets.select("id", F.explode("prefix").alias("hash")).join(group_of.select("id", "group"), "id")
     open_ = entries.groupBy("hash").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("hash")
-    pairs = (entries.join(open_, "hash").withColumn("bucket", F.pmod(F.xxhash64("hash"), F.lit(buckets)))
+    pairs = (entries.join(open_, "hash").groupBy("id", F.pmod(F.xxhash64("hash"), F.lit(buckets)).alias("bucket"))
+             .agg(F.collect_list("hash").alias("hashes")).join(group_of, "id")
              .groupBy("bucket").applyInArrow(_meet(percent), "a long, b long").distinct())
     links = near.unionByName(_links(pairs, sets, percent))
     found = components(links, "a", "b").withColumnRenamed("id", "first_id")
