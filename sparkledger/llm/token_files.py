@@ -22,11 +22,11 @@ from sparkledger.llm.wavelet import WaveletMatrix
 from sparkledger.llm.words import chunks, span_hashes
 
 #: Tokens after which a shard is closed. Bounds a task's memory.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_000_000
 #: Bytes of text encoded at once.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 1_000_000
 #: Distinct pieces of text whose ids a task remembers.
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 800_000
 #: First bytes of the characters beyond ASCII that include white space.
 _MAY_BE_SPACE = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
 
@@ -173,13 +173,14 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, out: str, end_
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, ids, lengths, tokens in zip(*(batch.column(c).to_pylist() for c in ("start", "ids", "lengths", "tokens"))):
+        for row in range(len(batch)):
+            shard, ids, lengths, tokens = (batch.column(c)[row].as_py() for c in ("shard", "ids", "lengths", "tokens"))
             ids, lengths = np.frombuffer(ids, "<i8"), np.frombuffer(lengths, "<i8")
             values = WaveletMatrix.from_bytes(tokens).to_array().astype("<u4")
             at = np.r_[0, np.cumsum(lengths)]
             raw = memoryview(values).cast("B")
             yield pa.RecordBatch.from_pydict({
-                "id": pa.array(ids), "start": pa.array(start + at[:-1]), "n_tokens": pa.array(lengths),
+                "id": pa.array(ids), "shard": pa.array(np.full(len(ids), shard)), "start": pa.array(at[:-1]), "n_tokens": pa.array(lengths),
                 "ids_crc32": pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())], pa.int64())})
 
 
@@ -190,13 +191,12 @@ def read_token_digests(spark: SparkSession, folder: str, id_col: str = "doc_id")
     its own with the end id, ``ids_crc32`` the checksum of its ids as
     little-endian 32-bit numbers.
     """
-    shards = spark.read.parquet(folder)
-    before = Window.orderBy("first_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("first_id", "n_tokens", F.xxhash64("ids").alias("key")).withColumn(
-        "start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    return (shards.withColumn("key", F.xxhash64("ids")).join(starts.select("first_id", "key", "start"), ["first_id", "key"])
-            .select("start", "ids", "lengths", "tokens")
-            .mapInArrow(_documents, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col))
+    shards = spark.read.parquet(folder).withColumn("shard", F.xxhash64("first_id", "ids"))
+    before = Window.orderBy("first_id", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
+    return (shards.select("shard", "ids", "lengths", "tokens")
+            .mapInArrow(_documents, "id long, shard long, start long, n_tokens long, ids_crc32 long").join(starts, "shard")
+            .select(F.col("id").alias(id_col), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def token_digests(documents: DataFrame, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
