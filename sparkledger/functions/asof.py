@@ -11,9 +11,8 @@ equi-joins:
    first row takes the first value when ``fallback_earliest``), and
 2. to the dense calendar on ``(key, day)``.
 
-The bounds hold one row per series key. They are broadcast when their row
-count is within ``BROADCAST_BOUNDS_ROWS`` (checked on the materialized
-bounds) and joined by a shuffle otherwise. The calendar join is
+The bounds hold one row per series key; Spark chooses how to join them from
+their size. The calendar join is
 hash-partitioned on ``(key, day)``, so a key holding a third of the facts
 still spreads over its days instead of being sorted in one window task, and
 the dense calendar grows with series length, never with facts. Facts that
@@ -26,10 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.functions.store import materialize
-
-# Largest number of series keys whose bounds are broadcast to every task.
-BROADCAST_BOUNDS_ROWS = 2_000_000
 
 
 def dense_series(series: DataFrame, keys: list[str], date_col: str, value_col: str,
@@ -69,9 +64,6 @@ def asof_lookup(facts: DataFrame, series: DataFrame, fact_keys: list[Column], se
     bounds = series_bounds(series, series_keys, date_col, value_col)
     bounds = bounds.select(*[F.col(s).alias(c) for s, c in zip(series_keys, kcols)],
                            "_asof_first", "_asof_last")
-    bounds, n = materialize(bounds, with_count=True)
-    if n <= BROADCAST_BOUNDS_ROWS:
-        bounds = F.broadcast(bounds)
     f = f.join(bounds, kcols, "left")
     if fallback_earliest:
         day = F.when(F.col("_asof_d") < F.col("_asof_first"), F.col("_asof_first")).otherwise(F.least("_asof_d", "_asof_last"))

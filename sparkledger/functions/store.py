@@ -17,7 +17,7 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return where
 
 
-def materialize(df: DataFrame, with_count: bool = False):
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a relation once and serve every later use from the stored copy.
 
     With ``spark.checkpoint.dir`` set (shared storage on a cluster) the
@@ -25,12 +25,10 @@ def materialize(df: DataFrame, with_count: bool = False):
     the loss of executors; otherwise it is persisted in memory and on disk,
     and a lost block is recomputed from its lineage. Meant for small
     relations read by many branches: the category tree, the parsed provider
-    series and the rate tables. With ``with_count`` the row count is returned
-    too, from the same job.
+    series and the rate tables.
     """
     if checkpoint_dir(df):
-        df = df.checkpoint(eager=True)
-        return (df, df.count()) if with_count else df
+        return df.checkpoint(eager=True)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = df.count()
-    return (df, n) if with_count else df
+    df.count()
+    return df

@@ -85,10 +85,10 @@ def connect_books(book_meta: DataFrame, accounts: DataFrame, txns: DataFrame,
     tx = (live(txns).join(ents, "book_id")
           .where((F.col("z_ent") == F.col("ent_cashflow")) | (F.col("z_ent") == F.col("ent_investment")))
           .groupBy("book_id").agg(F.count(F.lit(1)).alias("_tx")))
-    names = {name: role for role, name, _ in ROLES}
-    missing = F.filter(F.array(*[F.when(F.col(f"ent_{names[n]}").isNull(), F.lit(n))
-                                 for n in REQUIRED_ENTITIES]), lambda x: x.isNotNull())
-    out = (books.join(ents, "book_id", "left").join(any_acct, "book_id", "left")
+    present = (book_meta.where((F.col("section") == "entity") & F.col("z_name").isin(*REQUIRED_ENTITIES))
+               .groupBy("book_id").agg(F.collect_set("z_name").alias("_present")))
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED_ENTITIES)), F.coalesce("_present", F.array().cast("array<string>")))
+    out = (books.join(present, "book_id", "left").join(any_acct, "book_id", "left")
            .join(tx, "book_id", "left").join(base.select("book_id", "base_currency"), "book_id", "left"))
     has_acct = F.coalesce(F.col("_rows"), F.lit(0)) > 0
     status = F.when(~has_acct | (F.size(missing) > 0), "rejected").otherwise("ok")

@@ -74,12 +74,20 @@ def register_views(lg) -> dict[str, DataFrame]:
 
 
 def free_sql(lg, query: str, start, end) -> DataFrame:
-    """Run a user query over the registered views with ``:start``, ``:end`` and ``:as_of`` bound.
+    """Run a user query over the registered views with ``:start``, ``:end``, ``:as_of`` and ``:base`` bound.
 
-    The base currency is the Ledger's (an override applies to this call only,
-    since the views are built from that Ledger).
+    ``:base`` is the base-currency override, or NULL where each book has its
+    own. The views are gone after the call, and views of the same names that
+    the session had before are back.
     """
-    register_views(lg)
-    args = {"start": start, "end": end, "as_of": lg.as_of}
-    used = {k: v for k, v in args.items() if f":{k}" in query}
-    return lg.spark.sql(query, args=used)
+    catalog = lg.spark.catalog
+    before = {t.name: lg.spark.table(t.name) for t in catalog.listTables() if t.isTemporary}
+    views = register_views(lg)
+    args = {"start": start, "end": end, "as_of": lg.as_of, "base": lg.base_override}
+    try:
+        return lg.spark.sql(query, args={k: v for k, v in args.items() if f":{k}" in query})
+    finally:
+        for name in views:
+            catalog.dropTempView(name)
+            if name in before:
+                before[name].createOrReplaceTempView(name)

@@ -36,7 +36,8 @@ def holding_positions(positions: DataFrame, lots: DataFrame, open_accts: DataFra
     h = (pos.join(lot, ["book_id", "position_id"]).join(acc, ["book_id", "account_id"])
          .join(sec, ["book_id", "security_id"]).where(F.abs("_units") > UNITS_EPS)
          .join(q, ["book_id", "security_id"], "left"))
-    mv = F.col("_units") * F.col("price")
+    # units keep six decimals, so that the product is exact and rounded once
+    mv = F.col("_units").cast("decimal(18,6)") * F.col("price")
     return h.select(
         "book_id", "position_id", "account_id", "account", "security_id", "security", "ticker",
         F.coalesce("_sec_ccy", "_acct_ccy").alias("currency"), F.col("_units").cast("decimal(18,6)").alias("units"),

@@ -42,7 +42,7 @@ def _missing_in(df: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def _inverse(rate):
-    return F.round(F.lit(1).cast("decimal(1,0)") / rate, 12).cast(RATE)
+    return F.round(F.lit(1).cast("decimal(1,0)") / rate, 12).try_cast(RATE)
 
 
 def book_rate_candidates(fx_quotes: DataFrame) -> DataFrame:
@@ -148,17 +148,21 @@ def primary_rates(providers: DataFrame, fx_quotes: DataFrame) -> DataFrame:
 
 
 def inverse_rates(primary: DataFrame) -> DataFrame:
-    """Reverse-direction rows where the reverse pair has no row on that date."""
+    """Reverse-direction rows where the reverse pair has no row on that date.
+
+    An inverse that does not fit the rate column is left out.
+    """
     inv = primary.where(F.col("rate") > 0).select(
         "book_id", F.col("to_ccy").alias("from_ccy"), F.col("from_ccy").alias("to_ccy"), "date",
         _inverse(F.col("rate")).alias("rate"), F.concat("source", F.lit("-derived")).alias("source"))
-    return _missing_in(inv, primary)
+    return _missing_in(inv.where("rate is not null"), primary)
 
 
 def cross_rates(rates: DataFrame, base: DataFrame) -> DataFrame:
     """A to B = (A to base) / (B to base) on the same date, where A to B is missing.
 
-    One hop, through the book's own base only.
+    One hop, through the book's own base only. A rate that does not fit the
+    rate column is left out.
     """
     b = base.where(F.col("base_currency").isNotNull()).select("book_id", F.col("base_currency").alias("to_ccy"))
     to_base = rates.join(b, ["book_id", "to_ccy"]).select("book_id", "date", "from_ccy", "rate")
@@ -166,9 +170,9 @@ def cross_rates(rates: DataFrame, base: DataFrame) -> DataFrame:
     c = to_base.select("book_id", "date", F.col("from_ccy").alias("_b"), F.col("rate").alias("_rb"))
     pairs = (a.join(c, ["book_id", "date"]).where((F.col("_a") != F.col("_b")) & (F.col("_rb") > 0))
              .select("book_id", F.col("_a").alias("from_ccy"), F.col("_b").alias("to_ccy"), "date",
-                     F.round(F.col("_ra") / F.col("_rb"), 12).cast(RATE).alias("rate"),
+                     F.round(F.col("_ra") / F.col("_rb"), 12).try_cast(RATE).alias("rate"),
                      F.lit("cross-derived").alias("source")))
-    return _missing_in(pairs, rates)
+    return _missing_in(pairs.where("rate is not null"), rates)
 
 
 def merge_rates(providers: DataFrame, fx_quotes: DataFrame, base: DataFrame) -> DataFrame:

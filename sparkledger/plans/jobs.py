@@ -99,9 +99,9 @@ def ledger_relations(lg: Ledger) -> dict[str, DataFrame]:
 def build_ledger_views(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Store each normalized relation for the accepted books and count rows per book.
 
-    Each relation is a table partitioned by ``book_id``; a rerun replaces
-    only the partitions of the books it writes. Relations with no rows for
-    a book still report 0.
+    Each relation is one table, which a rerun replaces whole: a book that no
+    longer has rows keeps none of its old ones. Relations with no rows for a
+    book still report 0.
     """
     root = output_dir(spark, out, "views")
     lg = Ledger.load(spark, path, as_of=as_of)
@@ -110,8 +110,7 @@ def build_ledger_views(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out:
     counts = []
     for name, df in rels.items():
         target = f"{root}/{name}"
-        (df.join(accepted, "book_id", "left_semi").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("book_id").parquet(target))
+        df.join(accepted, "book_id", "left_semi").write.mode("overwrite").parquet(target)
         stored = spark.read.parquet(target).join(accepted, "book_id", "left_semi")
         counts.append(stored.groupBy("book_id").agg(F.count(F.lit(1)).alias("rows"))
                       .withColumn("relation", F.lit(name)))

@@ -380,12 +380,10 @@ def match_names(spark, path, pattern: str = "coffee") -> DataFrame:
     return Q.match_names(lg.categories, lg.payees, lg.user_tags, pattern)
 
 
-# Spending per book and category in the period, written against the q_* views.
+# Open accounts per book and type, with what their banks last reported.
 DEFAULT_FREE_QUERY = """
-SELECT book_id, category, count(*) AS lines, -sum(amount_base) AS spent_base
-FROM q_split_base
-WHERE category_kind = 'expense' AND NOT is_transfer AND excluded = 0 AND date BETWEEN :start AND :end
-GROUP BY book_id, category
+SELECT book_id, type, currency, count(*) AS accounts, sum(bank_reported_balance) AS reported
+FROM q_account WHERE closed = 0 GROUP BY book_id, type, currency
 """
 
 

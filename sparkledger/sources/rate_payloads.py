@@ -27,8 +27,11 @@ def _utc_day(seconds: Column) -> Column:
 
 
 def _latest_per_day(cands: DataFrame, order: list[str]) -> DataFrame:
-    """One row per pair and date: the candidate with the greatest ``order`` key."""
-    return (cands.groupBy("from_ccy", "to_ccy", "date")
+    """One row per pair and date: the candidate with the greatest ``order`` key.
+
+    Rates too large for the rate column are left out.
+    """
+    return (cands.where("rate is not null").groupBy("from_ccy", "to_ccy", "date")
             .agg(F.max_by(F.struct("rate", "source"), F.struct(*order)).alias("_w"))
             .select("from_ccy", "to_ccy", "date", F.col("_w.rate").alias("rate"),
                     F.col("_w.source").alias("source")))
@@ -52,7 +55,7 @@ def parse_daily_rates(payloads: DataFrame) -> DataFrame:
                      F.expr("try_to_date(_day)").alias("date"), num.alias("_num"))
              .where(F.col("date").isNotNull() & (F.col("_num") > 0))
              .select("payload_id", "fetched_at", "from_ccy", "to_ccy", "date",
-                     F.round("_num", 12).cast(RATE).alias("rate"), F.lit("frankfurter").alias("source")))
+                     F.round("_num", 12).try_cast(RATE).alias("rate"), F.lit("frankfurter").alias("source")))
     return _latest_per_day(cands, ["fetched_at", "payload_id"])
 
 
@@ -90,7 +93,7 @@ def parse_chart_rates(payloads: DataFrame) -> DataFrame:
     cands = (usable.groupBy("payload_id", "fetched_at", "from_ccy", "to_ccy", "date")
              .agg(F.max("_value").alias("_value"))
              .select("payload_id", "fetched_at", "from_ccy", "to_ccy", "date",
-                     F.round("_value", 12).cast(RATE).alias("rate"), F.lit("yahoo").alias("source")))
+                     F.round("_value", 12).try_cast(RATE).alias("rate"), F.lit("yahoo").alias("source")))
     return _latest_per_day(cands, ["fetched_at", "payload_id"])
 
 
@@ -117,26 +120,28 @@ def _csv_fields(lines: DataFrame) -> DataFrame:
 
 def _csv_valid(f: DataFrame) -> Column:
     return (F.coalesce(F.col("_date_text").rlike(_ISO_DATE), F.lit(False))
-            & F.expr("try_to_date(_date_text)").isNotNull() & F.coalesce(F.col("_num") > 0, F.lit(False)))
+            & F.expr("try_to_date(_date_text)").isNotNull() & F.coalesce(F.col("_num") > 0, F.lit(False))
+            & F.round("_num", 12).try_cast(RATE).isNotNull())
 
 
 def read_rate_csv(payloads: DataFrame) -> DataFrame:
     """CSV payloads named ``FROM-TO.csv`` with lines ``date,rate[,source]``.
 
     The header line is skipped. A line is kept when its date is shaped
-    ``YYYY-MM-DD`` and its rate reads as a number above 0; a blank source
+    ``YYYY-MM-DD`` and its rate reads as a number above 0 that fits the rate
+    column; a blank source
     becomes ``csv``. Within a payload the last line for a date wins.
     """
     f = _csv_fields(_csv_lines(payloads))
     cands = f.where(_csv_valid(f)).select(
         "payload_id", "fetched_at", "from_ccy", "to_ccy", "_pos",
         F.expr("try_to_date(_date_text)").alias("date"),
-        F.round("_num", 12).cast(RATE).alias("rate"), "source")
+        F.round("_num", 12).try_cast(RATE).alias("rate"), "source")
     return _latest_per_day(cands, ["fetched_at", "payload_id", "_pos"])
 
 
 def csv_rejects(payloads: DataFrame) -> DataFrame:
-    """Malformed CSV lines dropped per payload (header and blank lines excluded)."""
+    """CSV lines dropped per payload, malformed or with a rate that does not fit (header and blank lines excluded)."""
     f = _csv_fields(_csv_lines(payloads))
     return (f.groupBy("payload_id", "from_ccy", "to_ccy")
             .agg(F.count(F.when(~_csv_valid(f), 1)).alias("dropped_lines"),

@@ -70,11 +70,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                              ("body", T.StringType())),
 }
 
-# Columns that identify a row; rows equal in these are copies of one row.
-COPY_KEYS: dict[str, list[str]] = {
-    "book_meta": ["book_id", "section", "z_name"],
-    "rate_payloads": ["payload_id"],
-}
+# Tables that may hold a row more than once, with the columns in which its copies are equal.
+COPY_KEYS: dict[str, list[str]] = {"rate_payloads": ["payload_id"]}
 
 LEDGER_TABLES = [n for n in RAW_SCHEMAS if n != "rate_payloads"]
 
@@ -82,13 +79,12 @@ LEDGER_TABLES = [n for n in RAW_SCHEMAS if n != "rate_payloads"]
 def read_table(spark: SparkSession, path: str, name: str, dedupe: bool = True) -> DataFrame:
     """Read one raw table ``{path}/{name}.parquet`` with its declared schema.
 
-    With ``dedupe`` the copies of a row (same key) are kept once. The key of the
-    ledger tables is ``(book_id, z_pk)``, the same key most joins use, so the
-    deduplicating exchange is shared with those joins.
+    With ``dedupe`` the copies of a payload are kept once. The ledger tables hold
+    no row twice and are read as they are, so filters reach their scans.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{path.rstrip('/')}/{name}.parquet")
-    if dedupe:
-        df = df.dropDuplicates(COPY_KEYS.get(name, ["book_id", "z_pk"]))
+    if dedupe and name in COPY_KEYS:
+        df = df.dropDuplicates(COPY_KEYS[name])
     return df
 
 

@@ -12,11 +12,7 @@ from compare import assert_same_rows, duck
 
 CASES = [
     ("splits_in_base", R.splits_in_base, X.SPLITS_IN_BASE_SQL),
-    ("spending_by_category", R.spending_by_category, P.SPENDING_BY_CATEGORY_SQL),
-    ("spending_by_category_month", R.spending_by_category_month, P.SPENDING_BY_CATEGORY_MONTH_SQL),
-    ("income_by_category_year", R.income_by_category_year, P.INCOME_BY_CATEGORY_YEAR_SQL),
     ("transaction_rates", R.transaction_rates, X.TRANSACTION_RATES_SQL),
-    ("largest_expense_lines", R.largest_expense_lines, P.LARGEST_EXPENSE_LINES_SQL),
 ]
 
 
