@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkledger.functions.store import materialize
 
 
 def dense_series(series: DataFrame, keys: list[str], date_col: str, value_col: str,
@@ -64,7 +65,8 @@ def asof_lookup(facts: DataFrame, series: DataFrame, fact_keys: list[Column], se
     bounds = series_bounds(series, series_keys, date_col, value_col)
     bounds = bounds.select(*[F.col(s).alias(c) for s, c in zip(series_keys, kcols)],
                            "_asof_first", "_asof_last")
-    f = f.join(bounds, kcols, "left")
+    # stored, their size is known when the join is planned
+    f = f.join(materialize(bounds), kcols, "left")
     if fallback_earliest:
         day = F.when(F.col("_asof_d") < F.col("_asof_first"), F.col("_asof_first")).otherwise(F.least("_asof_d", "_asof_last"))
     else:
