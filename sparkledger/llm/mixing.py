@@ -45,20 +45,26 @@ def source_targets(sizes: DataFrame, weights: list[float], total_share: float =
             .select("source", "rank", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")).alias("target")))
 
 
+def _per_block(sources: DataFrame) -> DataFrame:
+    """A table of sources once for each block, so that a join spreads a large source's documents."""
+    return sources.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
+
+
 def _limits(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """For each source the hash up to which documents are drawn, and one more document that fills the quota best."""
-    open_ = sources.select("rank", F.lit(0).cast("long").alias("range"), F.col("quota").alias("gap"))
+    gaps = sources.select("rank", F.col("quota").alias("gap"))
     running = Window.partitionBy("rank").orderBy("next")
     for shift in (53, 43):
-        sums = (docs.join(open_, "rank").where(F.shiftright("key", shift + 10) == F.col("range"))
-                .groupBy("rank", "gap", F.shiftright("key", shift).alias("next")).agg(F.sum("size").alias("size"))
-                .withColumn("sum", F.sum("size").over(running)))
-        open_ = sums.where("sum > gap").groupBy("rank").agg(
+        # Sums of the first ranges need no limit yet; later documents meet theirs by source and range.
+        inside = docs if shift == 53 else docs.join(gaps.drop("gap"), "rank").where(F.shiftright("key", shift + 10) == F.col("range"))
+        sums = (inside.groupBy("rank", F.shiftright("key", shift).alias("next")).agg(F.sum("size").alias("size"))
+                .join(gaps.select("rank", "gap"), "rank").withColumn("sum", F.sum("size").over(running)))
+        gaps = sums.where("sum > gap").groupBy("rank").agg(
             F.min("next").alias("range"), F.min_by(F.col("gap") - F.col("sum") + F.col("size"), "next").alias("gap"))
-    last = (docs.join(open_, "rank").where(F.shiftright("key", 43) == F.col("range"))
+    last = (docs.join(gaps, "rank").where(F.shiftright("key", 43) == F.col("range"))
             .withColumn("sum", F.sum("size").over(Window.partitionBy("rank").orderBy("key"))).where("sum > gap")
             .groupBy("rank").agg(F.min("key").alias("limit"), F.min_by(F.col("gap") - F.col("sum") + F.col("size"), "sum").alias("gap")))
-    filler = (docs.join(last, "rank").where("key >= limit and abs(gap - size) < gap")
+    filler = (docs.join(_per_block(last), ["rank", "block"]).where("key >= limit and abs(gap - size) < gap")
               .groupBy("rank").agg(F.min_by("key", F.struct(F.abs(F.col("gap") - F.col("size")), "key")).alias("filler")))
     return last.select("rank", "limit").join(filler, "rank", "left")
 
@@ -87,18 +93,19 @@ def mixture(documents: DataFrame, weights: list[float], id_col: str = "doc_id",
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
     size = F.coalesce(F.regexp_count(text_col, F.lit(_WORDS)), F.lit(0)).cast("long")
-    sizes = stored(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), key.alias("key")))
+    sizes = stored(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), key.alias("key"))
+                   .withColumn("block", F.pmod("key", F.lit(BLOCKS)).cast("int")))
     sources = (source_targets(sizes, weights)
                .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                .withColumn("quota", F.col("target") - F.col("whole") * F.col("source_size")))
     sources = stored(sources)
-    docs = sizes.join(sources.select(F.col("source").alias("name"), "rank"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+    names = _per_block(sources.select(F.col("source").alias("name"), "rank")).withColumnRenamed("block", "part")
+    docs = sizes.join(names, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("part"))).drop("source", "name", "part")
     plan = sources.join(_limits(docs, sources), "rank", "left").drop("source")
-    blocks = _shards(sources.select("rank", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")), levels, seed)
+    blocks = _shards(_per_block(sources.select("rank")), levels, seed).join(plan, "rank")
     drawn = F.coalesce((F.col("key") < F.col("limit")) | (F.col("key") == F.col("filler")), F.lit(False)) & (F.col("quota") > 0)
     copies: Column = F.col("whole") + drawn.cast("int")
-    return (docs.join(plan, "rank").withColumn("copies", copies.cast("int"))
-            .withColumn("block", F.pmod("key", F.lit(BLOCKS)).cast("int")).join(blocks, ["rank", "block"])
+    return (docs.join(blocks, ["rank", "block"]).withColumn("copies", copies.cast("int"))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"),
                     "shard", F.xxhash64(F.lit(seed + 1), "key").alias("place")))
 
