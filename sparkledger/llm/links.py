@@ -44,6 +44,13 @@ def _children_to_smallest(edges: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("a", F.col("low").alias("b"))).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour and no larger one, or only larger ones."""
+    ends = (edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+            .unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down"))))
+    return not ends.groupBy("id").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1").count()
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """The smallest id that each linked id reaches: columns ``id`` and ``component``.
 
@@ -54,12 +61,7 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = stored(links.where(F.col(left) != F.col(right))
                    .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).distinct())
-    state = None
-    while True:
-        sums = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        if tuple(sums) == state:
-            break
-        state = tuple(sums)
+    while not _only_stars(edges):
         edges = stored(_children_to_smallest(_to_smallest(edges)))
     roots = edges.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
