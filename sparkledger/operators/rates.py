@@ -227,6 +227,24 @@ def convert(facts: DataFrame, rates: DataFrame, base: DataFrame, date_col: str,
     return f
 
 
+def unconverted_lines(lines: DataFrame, rates: DataFrame, base: DataFrame) -> DataFrame:
+    """Per book, the number ``n`` of lines that ``convert`` leaves without a base amount.
+
+    Those are lines without an amount and, in a foreign currency, lines
+    without a date or whose currency has no rate into the base at all. So
+    lines are counted per currency and no line looks up its rate.
+    """
+    counts = lines.groupBy("book_id", "currency").agg(
+        F.count("*").alias("_lines"), F.count_if(F.col("amount").isNull()).alias("_no_amount"),
+        F.count_if(F.col("amount").isNull() | F.col("date").isNull()).alias("_incomplete"))
+    priced = rates.select("book_id", F.col("from_ccy").alias("currency"), F.col("to_ccy").alias("base_currency"),
+                          F.lit(True).alias("_priced")).distinct()
+    n = (F.when(F.col("currency") == F.col("base_currency"), F.col("_no_amount"))
+         .when(F.col("_priced"), F.col("_incomplete")).otherwise(F.col("_lines")))
+    return (counts.join(base.select("book_id", "base_currency"), "book_id", "left")
+            .join(priced, ["book_id", "currency", "base_currency"], "left").groupBy("book_id").agg(F.sum(n).alias("n")))
+
+
 def latest_fx(facts: DataFrame, latest: DataFrame, base: DataFrame, ccy_col: str = "currency") -> DataFrame:
     """Add ``base_currency`` and ``fx_rate`` at the latest rate (1 in the base)."""
     f = facts.join(base.select("book_id", "base_currency"), "book_id", "left")

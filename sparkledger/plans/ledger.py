@@ -182,6 +182,11 @@ class Ledger:
     def transaction_rates(self) -> DataFrame:
         return X.transaction_rates(self.splits_base)
 
+    @cached_property
+    def trade_rates(self) -> DataFrame:
+        """Rates of investment transactions; only their lines are converted."""
+        return X.transaction_rates(self.splits_base.where(F.col("kind") == "investment"))
+
     # -- balances and holdings --------------------------------------------------
     @cached_property
     def holding_positions(self) -> DataFrame:

@@ -277,7 +277,7 @@ def unrealized_by_lot(spark, path, as_of=AS_OF) -> DataFrame:
 
 
 def _returns(lg: Ledger) -> DataFrame:
-    return I.security_return(lg.investment_transactions, lg.transaction_rates, lg.holdings)
+    return I.security_return(lg.investment_transactions, lg.trade_rates, lg.holdings)
 
 
 def security_return(spark, path, as_of=AS_OF) -> DataFrame:
@@ -290,12 +290,12 @@ def realized_gains(spark, path, as_of=AS_OF) -> DataFrame:
 
 def dividends_by_year(spark, path, as_of=AS_OF, start=None, end=None) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return I.dividends_by_year(lg.investment_transactions, lg.transaction_rates, *lg.period(start, end))
+    return I.dividends_by_year(lg.investment_transactions, lg.trade_rates, *lg.period(start, end))
 
 
 def investment_activity(spark, path, as_of=AS_OF, start=None, end=None, k: int = 100) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return I.investment_activity(lg.investment_transactions, lg.transaction_rates, *lg.period(start, end), k=k)
+    return I.investment_activity(lg.investment_transactions, lg.trade_rates, *lg.period(start, end), k=k)
 
 
 def dividend_history(spark, path, ticker: str = "BGFX", as_of=AS_OF) -> DataFrame:

@@ -92,3 +92,15 @@ def test_free_sql_binds_the_base_and_leaves_no_views(spark, small_dir):
     assert found[0].base == "CHF" and found[0].n > 0
     assert spark.table("accounts").count() == 3 and not spark.catalog.tableExists("q_account")
     spark.catalog.dropTempView("accounts")
+
+
+def test_lines_without_a_base_amount_are_counted_per_book(spark):
+    lines = spark.createDataFrame(
+        [(1, "EUR", Decimal("1.00"), None), (1, "EUR", None, DAY), (1, "USD", Decimal("1.00"), DAY), (1, "USD", Decimal("1.00"), None),
+         (1, "CHF", Decimal("1.00"), DAY), (1, None, Decimal("1.00"), DAY), (2, "USD", Decimal("1.00"), DAY)],
+        "book_id long, currency string, amount decimal(18,2), date date")
+    rates = spark.createDataFrame([(1, "USD", "EUR", DAY, Decimal("0.9"), "x")], RATES)
+    base = spark.createDataFrame([(1, "EUR"), (2, "USD")], "book_id long, base_currency string")
+    found = {r.book_id: r.n for r in X.unconverted_lines(lines, rates, base).collect()}
+    looked_up = X.convert(lines, rates, base, "date", "amount").where("amount_base is null").groupBy("book_id").count()
+    assert found == {1: 4, 2: 0} and {r.book_id: r["count"] for r in looked_up.collect()} == {1: 4}
