@@ -3,8 +3,8 @@
 Each book is a desktop finance app's object store exported to columnar
 tables, many books side by side. Every ledger table carries ``book_id`` and
 is keyed by ``(book_id, z_pk)``; ids repeat across books. Rows are read with
-their declared schema (never inferred), and rows landed twice under the same
-key are kept once, because every relation downstream is keyed by id.
+their declared schema (never inferred). Ledger tables hold no row twice;
+provider responses may, and are kept once.
 """
 
 from __future__ import annotations
