@@ -68,12 +68,17 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                              ("request", T.StringType()), ("from_ccy", T.StringType()),
                              ("to_ccy", T.StringType()), ("fetched_at", T.TimestampType()),
                              ("body", T.StringType())),
+    "budgets": _schema(*_KEY, ("zname", T.StringType())),
+    "budget_items": _schema(*_KEY, ("zbudget", T.LongType()), ("zcategorytag", T.LongType())),
+    "budget_item_targets": _schema(*_KEY, ("zlineitem", T.LongType()), ("zeffectivedatenum", T.IntegerType()),
+                                   ("zamount", MONEY)),
 }
 
 # Tables that may hold a row more than once, with the columns in which its copies are equal.
 COPY_KEYS: dict[str, list[str]] = {"rate_payloads": ["payload_id"]}
 
-LEDGER_TABLES = [n for n in RAW_SCHEMAS if n != "rate_payloads"]
+# Tables that a landing may lack; only the budget reports read them.
+BUDGET_TABLES = ["budgets", "budget_items", "budget_item_targets"]
 
 
 def read_table(spark: SparkSession, path: str, name: str, dedupe: bool = True) -> DataFrame:
@@ -89,5 +94,6 @@ def read_table(spark: SparkSession, path: str, name: str, dedupe: bool = True) -
 
 
 def read_tables(spark: SparkSession, path: str, names=None, dedupe: bool = True) -> dict[str, DataFrame]:
-    """Read the raw tables of a landing folder into a name -> DataFrame dict."""
-    return {n: read_table(spark, path, n, dedupe) for n in (names or RAW_SCHEMAS)}
+    """Read raw tables of a landing folder into a name -> DataFrame dict; by default all but the budget tables."""
+    names = names or [n for n in RAW_SCHEMAS if n not in BUDGET_TABLES]
+    return {n: read_table(spark, path, n, dedupe) for n in names}

@@ -86,6 +86,10 @@ REPORTS = [
     (R.largest_expense_lines, ["book_id", "line_id"]),
     (R.match_names, ["book_id", "kind", "name"]),
     (R.free_sql, ["book_id", "category"]),
+    (R.budget_targets, ["book_id", "target_id"]),
+    (R.budget_vs_actual, ["book_id", "item_id", "month"]),
+    (R.bank_balance_check, ["book_id", "account_id"]),
+    (R.cash_forecast, ["book_id", "account_id", "date"]),
 ]
 
 JOBS = [
