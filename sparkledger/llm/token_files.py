@@ -24,24 +24,28 @@ from sparkledger.llm.words import chunks, span_hashes
 #: Tokens after which a shard is closed. Bounds a task's memory.
 SHARD_TOKENS = 1_000_000
 #: Bytes of text encoded at once.
-STEP_BYTES = 1_000_000
+STEP_BYTES = 500_000
 #: Distinct pieces of text whose ids a task remembers.
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 500_000
 #: First bytes of the characters beyond ASCII that include white space.
 _MAY_BE_SPACE = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
+_LETTERS = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
+_MARKS = np.isin(np.arange(256), np.frombuffer(b",.;:!?", np.uint8))
 
 
 class _Encoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece once.
 
     Such a tokenizer never joins what stands before a space and a printing
-    character with what follows, so texts can be cut there, and most pieces
+    character with what follows, nor a letter with a punctuation mark, nor a
+    single line end with a letter. So texts can be cut there, and most pieces
     of a corpus are repeats. The ids are those of encoding whole texts.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(definition)
         marks = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self.opens = np.array([m.startswith("Ġ") for m in marks])
@@ -82,6 +86,9 @@ class _Encoder:
         cut = np.zeros(len(data) + 1, bool)
         after = np.r_[data[1:], np.uint8(0)]
         cut[:-1] = (data == 32) & (after > 32) & (after != 0x7F) & ~np.isin(after, _MAY_BE_SPACE)
+        letter = _LETTERS[data]
+        cut[1:-1] |= letter[:-1] & _MARKS[data[1:]]
+        cut[2:-1] |= (data[1:-1] == 10) & (data[:-2] > 32) & (data[:-2] < 0x7F) & letter[2:]
         cut[offsets] = True
         starts = np.flatnonzero(cut[:-1])
         ends = np.r_[starts[1:], len(data)]
