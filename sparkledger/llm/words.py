@@ -39,7 +39,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     """The first ``n`` powers of a number, kept between calls."""
-    if len(_POWERS.get(int(base), ())) < n:
+    if int(base) not in _POWERS or len(_POWERS[int(base)]) < n:
         steps = np.full(max(n, CHUNK_BYTES), base)
         steps[0] = _U(1)
         _POWERS[int(base)] = np.cumprod(steps, dtype=np.uint64)
