@@ -2,7 +2,8 @@
 
 A signature starts at a very common word and holds the next two content words.
 Menus and other boilerplate have few common words, running text has many, so
-the set of signatures follows the text proper. A fingerprint has the size of
+the set of signatures follows the text proper. Where no common word is near, as
+in other languages, every word starts a signature. A fingerprint has the size of
 the whole set and its smallest hashes; sets too unequal in size are told apart
 by size alone.
 """
@@ -18,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.llm.words import chunks, mix, span_hashes, word_bounds
+from sparkledger.llm.words import bare, chunks, mix, span_hashes, word_bounds
 
 #: Common words that signatures start at, in English, German, French and Spanish.
 ANCHORS = ("the a an of and to in is was are be for on with that this it as at by from or not "
            "der die das und ist ein eine den dem des von zu mit im für auf nicht sich als "
            "le la les de du un une et est en que qui dans pour par sur pas au "
            "el los las y es con por para se lo su una del").split()
+#: Words before and after that must hold no common one for a word to start a signature itself.
+NEAR = 6
 #: Hashes kept in a fingerprint; a set of fewer is kept whole.
 KEPT = 128
 
@@ -40,19 +43,21 @@ def _anchor_hashes() -> np.ndarray:
 def signatures(texts: list[str]) -> list[np.ndarray]:
     """Distinct signature hashes of each text, ascending.
 
-    A text without a full signature has one over all its words, and none if
-    it has no words.
+    Marks around words do not count. A text too short for a full signature has
+    one over all its words, and none if it has no words.
     """
     anchors, out = _anchor_hashes(), []
     for row, end, data, offsets in chunks(pa.array(texts, pa.large_string())):
         starts, ends, first = word_bounds(data, offsets)
-        words = span_hashes(data, starts, ends)
+        words = span_hashes(data, *bare(data, starts, ends))
         common = np.isin(words, anchors)
         content = np.r_[np.flatnonzero(~common), len(words), len(words)]
         rank = np.r_[0, np.cumsum(~common)]
         own = np.repeat(np.arange(end - row), np.diff(first))
-        at = np.flatnonzero(common)
-        one, two = content[rank[at]], content[np.minimum(rank[at] + 1, len(content) - 1)]
+        seen, place = np.r_[0, np.cumsum(common)], np.arange(len(words))
+        near = seen[np.minimum(place + NEAR + 1, first[own + 1])] - seen[np.maximum(place - NEAR, first[own])]
+        at = np.flatnonzero(common | (near == 0))
+        one, two = content[rank[at + 1]], content[np.minimum(rank[at + 1] + 1, len(content) - 1)]
         whole = two < first[own[at] + 1]
         at, one, two = at[whole], one[whole], two[whole]
         with np.errstate(over="ignore"):

@@ -20,6 +20,8 @@ _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15 | 1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_INNER = np.zeros(256, bool)
+_INNER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,6 +77,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def bare(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words in UTF-8 without the marks around them; words of marks alone stay whole."""
+    inner = _INNER[data]
+    two = np.flatnonzero(data == 0xC2)  # signs such as guillemets and inverted question marks
+    three = np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))  # dashes and quotation marks
+    for k, at in ((2, two), (3, three)):
+        for step in range(k):
+            inner[at + step] = False
+    letters, before = np.flatnonzero(inner), np.r_[0, np.cumsum(inner)]
+    some = before[starts] < before[ends]
+    starts, ends = starts.copy(), ends.copy()
+    low, high = before[starts[some]], before[ends[some]] - 1
+    starts[some], ends[some] = letters[low], letters[high] + 1
+    return starts, ends
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
     """A hash of each span of bytes; letters A-Z count as a-z unless ``exact``."""
     with np.errstate(over="ignore"):
