@@ -4,8 +4,7 @@ A signature starts at a very common word and holds the next two content words.
 Menus and other boilerplate have few common words, running text has many, so
 the set of signatures follows the text proper. Where no common word is near, as
 in other languages, every word starts a signature. A fingerprint has the size of
-the whole set and its smallest hashes; sets too unequal in size are told apart
-by size alone.
+the whole set and its smallest hashes; likeness is taken from whole sets.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ ANCHORS = ("the a an of and to in is was are be for on with that this it as at b
            "el los las y es con por para se lo su una del").split()
 #: Words before and after that must hold no common one for a word to start a signature itself.
 NEAR = 6
-#: Hashes kept in a fingerprint; a set of fewer is kept whole.
+#: Hashes written into a fingerprint; a set of fewer is written whole.
 KEPT = 128
 
 _U = np.uint64
@@ -78,19 +77,11 @@ def fingerprint(found: np.ndarray) -> str:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of two signature sets as far as their fingerprints tell: exact for small sets.
-
-    It is never above the ratio of the sets' sizes, and two empty sets are alike.
-    """
+    """Jaccard similarity of two whole signature sets; two empty sets are alike."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    both = np.sort(np.concatenate([a[:KEPT], b[:KEPT]]))
-    twice = np.zeros(len(both), bool)
-    twice[:-1] = both[1:] == both[:-1]
-    first = np.r_[True, both[1:] != both[:-1]]
-    seen = min(int(first.sum()), KEPT if max(len(a), len(b)) > KEPT else len(both))
-    share = float(twice[first][:seen].sum()) / seen
-    return min(share, min(len(a), len(b)) / max(len(a), len(b)))
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
