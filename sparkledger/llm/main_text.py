@@ -2,8 +2,9 @@
 
 The page is read as a stream of parser events. Each block of text is a line
 with a ratio of text to tags. The ratios are smoothed with a Gaussian, and
-lines above a threshold are content. They select regions of the page: an
-article with content is kept whole, its short paragraphs included, without the
+lines above a threshold are content. They select regions of the page: the
+articles, or the text outside of them, or both, by where the content is. A
+selected article is kept whole, its short paragraphs included, without the
 elements that are never part of it.
 """
 
@@ -29,6 +30,8 @@ HOLDERS = HIDDEN | frozenset("article main section div header ul ol table".split
 #: Words in an element's class, id or role that mark it as not part of the article.
 NOT_CONTENT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
                          r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Least content of the text outside articles, or of the longest article, as a share of the other's.
+SHARE = 0.5
 #: Width of the Gaussian, in lines.
 SIGMA = 1.0
 
@@ -108,15 +111,16 @@ def main_text(html: str | None) -> str:
     ratio = _smooth(np.array([len(t) for t in texts]) / np.maximum(tags, 1))
     content = ratio >= min(ratio.std(), ratio.max())
     regions = np.array(regions)
-    if (regions > 0).any():
-        # every article with content, or the longest if none stands out
-        chosen = set(regions[content & (regions > 0)].tolist()) or {int(np.bincount(regions, [len(t) for t in texts])[1:].argmax()) + 1}
-        keep = np.isin(regions, list(chosen))
-    else:
-        # without an article: from the first line of content to the last
-        at = np.flatnonzero(content)
-        keep = np.zeros(len(texts), bool)
-        keep[at[0]:at[-1] + 1] = True
+    sizes = np.bincount(regions, content * np.array([len(t) for t in texts]))
+    outside, inside = sizes[0], sizes[1:].max(initial=0)
+    keep = np.zeros(len(texts), bool)
+    if inside and inside >= SHARE * outside:
+        # every article with content
+        keep = (regions > 0) & (sizes > 0)[regions]
+    if outside and outside >= SHARE * inside:
+        # outside of articles: from the first line of content to the last
+        at = np.flatnonzero(content & (regions == 0))
+        keep[at[0]:at[-1] + 1] |= regions[at[0]:at[-1] + 1] == 0
     return "\n".join(t for t, k in zip(texts, keep) if k)
 
 
