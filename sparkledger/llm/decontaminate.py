@@ -2,9 +2,9 @@
 
 A text becomes a template: numbers, names and units give way to typed
 placeholders. Windows of a question's template are looked up in those of the
-documents by hash. Where a document matches, its values must stand for the
-question's consistently: one value of the question never for two different
-ones. Windows of plain words are compared as well, so a copied passage is
+documents by hash. Where a document matches, its names and units must stand for
+the question's consistently: one of the question never for two different ones.
+Numbers need not, as two quantities may be equal by chance. Windows of plain words are compared as well, so a copied passage is
 found whatever its case and punctuation.
 """
 
@@ -99,7 +99,7 @@ def _find(wanted: np.ndarray | None):
                         at = at[np.isin(h[at].view(np.int64), wanted)]
                     if not len(at):
                         continue
-                    slots = [hashes[a:a + WINDOW][kind[a:a + WINDOW] > 0].view(np.int64) if salt else () for a in at]
+                    slots = [hashes[a:a + WINDOW][kind[a:a + WINDOW] > 1].view(np.int64) if salt else () for a in at]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(ids[row + own[at]]), pa.array(at - first[own[at]]), pa.array(h[at].view(np.int64)),
                         pa.array(np.full(len(at), salt, np.int32)), pa.array(slots, pa.list_(pa.int64())),
