@@ -33,6 +33,10 @@ from sparkledger.llm.words import mix, shingle_sets
 PIVOTS = 8
 #: Up to so many ids that share a hash are paired without a tree.
 FEW = 24
+#: Ids that a group of hashes is searched with at once; more of them are split into blocks, and each pair of blocks is a group of its own.
+BLOCK = 50_000
+#: Hashes, in the mean, that are counted in one group.
+COUNTED = 2_000_000
 
 
 def _least(n, percent: int):
@@ -74,7 +78,12 @@ def _sizes(words: int):
 
 
 def _prefixes(words: int, percent: int, buckets: int):
-    """Pack each batch's smallest hashes by bucket: a row holds many texts' hashes."""
+    """Pack each batch's smallest hashes by bucket: a row holds many texts' hashes.
+
+    A hash that several texts of the batch share is counted here for each of
+    them, and goes on with one of them alone, so that a common passage does
+    not fill its bucket. That one may count it twice, which loses no pair.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[int, np.ndarray] = {}
@@ -86,6 +95,9 @@ def _prefixes(words: int, percent: int, buckets: int):
             hashes = np.concatenate(list(seen.values()))
             owner = np.repeat(np.arange(len(seen)), [len(x) for x in seen.values()])
             mixed = mix(hashes)
+            _, lead, group, times = np.unique(mixed, return_index=True, return_inverse=True, return_counts=True)
+            counted = np.bincount(owner[times[group] > 1], minlength=len(seen))
+            mixed, owner = mixed[np.sort(lead)], owner[np.sort(lead)]
             bucket = (mixed >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             bucket, owner, short = bucket[order], owner[order], mixed[order].astype(np.uint32)
@@ -95,15 +107,17 @@ def _prefixes(words: int, percent: int, buckets: int):
             for a, b in zip(cuts, np.r_[cuts[1:], len(bucket)]):
                 at = np.flatnonzero(np.r_[True, owner[a + 1:b] != owner[a:b - 1]])
                 lengths = np.diff(np.r_[at, b - a]).astype(np.uint32)
-                rows.append((int(bucket[a]), names[owner[a:b][at]].tobytes(), lengths.tobytes(), short[a:b].tobytes()))
+                rows.append((int(bucket[a]), names[owner[a:b][at]].tobytes(), lengths.tobytes(), short[a:b].tobytes(), b"", b""))
+            some, place = np.flatnonzero(counted), int(names[0]) % len(rows)
+            rows[place] = (*rows[place][:4], names[some].tobytes(), counted[some].astype(np.int64).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                ["bucket", "classes", "lengths", "hashes"])
+                [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 5))],
+                ["bucket", "classes", "lengths", "hashes", "known", "times"])
     return run
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """For each class, how many of a bucket's hashes it shares with another class."""
+    """For each class, how many of a bucket's hashes it shares with another class, and what was counted before."""
     join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
     owner = np.repeat(join("classes", np.int64), join("lengths", np.uint32))
     hashes = join("hashes", np.uint32)
@@ -114,6 +128,7 @@ def _shared(table: pa.Table) -> pa.Table:
     owner, group = owner[new], (np.cumsum(new_hash) - 1)[new]
     owner = owner[np.bincount(group)[group] > 1]
     names, times = np.unique(owner, return_counts=True)
+    names, times = np.r_[names, join("known", np.int64)], np.r_[times, join("times", np.int64)]
     return pa.table({"class": pa.array(names, pa.int64()), "shared": pa.array(times, pa.int64())})
 
 
@@ -138,6 +153,7 @@ def _meet(percent: int):
     """Pairs of ids of different groups that share a hash of this bucket and pass the bound.
 
     Hashes shared by few ids pair them directly; those shared by more use a tree.
+    Where two blocks of ids meet, pairs within a block are left to its own group.
     """
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -169,6 +185,9 @@ def _meet(percent: int):
                 i, j = count_tree.candidate_pairs(points[rows], sizes[rows], groups[rows], percent)
                 add(rows[i], rows[j])
         i, j = np.divmod(np.unique(np.concatenate(found)), len(ids))
+        block, low, high = (table.column(c).to_numpy() for c in ("block", "low", "high"))
+        new = (block[i] != block[j]) | (low[i] == high[i])
+        i, j = i[new], j[new]
         return pa.table({"a": pa.array(np.minimum(ids[i], ids[j])), "b": pa.array(np.maximum(ids[i], ids[j]))})
     return run
 
@@ -193,14 +212,15 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     space, have no shingle, no link and their own id. Ids are whole numbers.
     """
     spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     sizes = stored(docs.mapInArrow(_sizes(words), "id long, n long, class long"))
     classes = sizes.where("n > 0").groupBy("class").agg(F.min("id").alias("id"), F.first("n").alias("n"))
 
+    buckets = max(partitions, (sizes.agg(F.sum("n")).first()[0] or 0) // COUNTED)
     least = F.ceil(F.lit(percent) * F.col("n") / 100)
-    shared = (docs.mapInArrow(_prefixes(words, percent, buckets), "bucket long, classes binary, lengths binary, hashes binary")
+    shared = (docs.mapInArrow(_prefixes(words, percent, buckets), "bucket long, classes binary, lengths binary, hashes binary, known binary, times binary")
               .groupBy("bucket").applyInArrow(_shared, "class long, shared long")
               .groupBy("class").agg(F.sum("shared").alias("shared")))
     left = classes.join(shared, "class").where(F.col("shared") >= F.ceil(least / 8)).select("id")
@@ -216,9 +236,14 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     group_of = sets.select("id", "n", "point").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
     entries = sets.select("id", F.explode("prefix").alias("hash")).join(group_of.select("id", "group"), "id")
     open_ = entries.groupBy("hash").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("hash")
-    pairs = (entries.join(open_, "hash").groupBy("id", F.pmod(F.xxhash64("hash"), F.lit(buckets)).alias("bucket"))
-             .agg(F.collect_list("hash").alias("hashes")).join(group_of, "id")
-             .groupBy("bucket").applyInArrow(_meet(percent), "a long, b long").distinct())
+    buckets = max(partitions, sets.count() // BLOCK)
+    lists = stored(entries.join(open_, "hash").groupBy("id", F.pmod(F.xxhash64("hash"), F.lit(buckets)).alias("bucket"))
+                   .agg(F.collect_list("hash").alias("hashes")))
+    blocks = lists.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    pairs = (lists.join(F.broadcast(blocks), "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("id", "bucket", "hashes", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .join(group_of, "id").groupBy("bucket", "low", "high").applyInArrow(_meet(percent), "a long, b long").distinct())
     links = near.unionByName(_links(pairs, sets, percent))
     found = components(links, "a", "b").withColumnRenamed("id", "first_id")
 
