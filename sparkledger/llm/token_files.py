@@ -27,10 +27,23 @@ SHARD_TOKENS = 1_000_000
 STEP_BYTES = 500_000
 #: Distinct pieces of text whose ids a task remembers.
 KNOWN_PIECES = 500_000
+def _bytes(*ranges: tuple[int, int]) -> np.ndarray:
+    """Which of the 256 bytes lie in some ranges, both ends included."""
+    return np.isin(np.arange(256), [k for a, b in ranges for k in range(a, b + 1)])
+
+
 #: First bytes of the characters beyond ASCII that include white space.
-_MAY_BE_SPACE = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
-_LETTERS = np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
+_MAY_BE_SPACE = _bytes((0xC2, 0xC2), (0xE1, 0xE3))
+_PRINTS = _bytes((33, 126), (128, 255)) & ~_MAY_BE_SPACE
+_LETTERS = _bytes((65, 90), (97, 122))
 _MARKS = np.isin(np.arange(256), np.frombuffer(b",.;:!?", np.uint8))
+#: Bytes of printing text, less the sign that opens special tokens.
+_TEXT = _PRINTS & ~_bytes((60, 60))
+#: Bytes of Latin letters: those of ASCII, and the first and further bytes of U+00C0 to U+027F.
+_LATIN = _LETTERS | _bytes((128, 191), (0xC3, 0xC9))
+#: How byte-level tokenizers write a byte as a character: printing ones as themselves, the others from U+0100 on.
+_PLAIN = _bytes((33, 126), (161, 172), (174, 255))
+_BYTE_SIGNS = np.where(_PLAIN, np.arange(256), 255 + np.cumsum(~_PLAIN)).astype("<u4")
 
 
 class _Encoder:
@@ -47,46 +60,72 @@ class _Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(definition)
+        # words of letters are never split before they are encoded, so the splitting can be left out for them
+        self.words = Tokenizer.from_str(json.dumps(json.loads(definition) | {"pre_tokenizer": None}))
         marks = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         self.opens = np.array([m.startswith("Ġ") for m in marks])
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self._forget()
 
     def _forget(self) -> None:
         self.keys, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 20, np.uint16 if len(self.opens) <= 1 << 16 else np.uint32), 0
 
-    def _encode(self, pieces: list[bytes], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of new pieces, one after the other, and how many each has.
-
-        Plain pieces are a space and printing characters. They are encoded as
-        one run of text, where only the first id of each begins with a space.
+    def _run(self, run: np.ndarray, mark: int, words: bool = False) -> np.ndarray:
+        """Ids of a long text, encoded in parts that begin with the byte ``mark``."""
+        if not len(run):
+            return self.ids[:0]
+        marks = np.flatnonzero(run == mark)
+        cuts = np.unique(marks[np.searchsorted(marks, np.arange(0, marks[-1] + 1, 1 << 12))])
+        if words:
+            parts = [_BYTE_SIGNS[x].tobytes().decode("utf-32-le") for x in np.split(run, cuts[1:])]
+        else:
+            parts = [x.tobytes().decode() for x in np.split(run, cuts[1:])]
+        encoded = (self.words if words else self.tokenizer).encode_batch_fast(parts, add_special_tokens=False)
+        return np.concatenate([np.array(e.ids, self.ids.dtype) for e in encoded])
+
+    def _encode(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new pieces, given one after the other, and how many each has.
+
+        Most pieces are encoded as one run of text. Those of kinds 0 (letters)
+        and 1 (printing characters) begin with a space, and so does only the
+        first id of each; those of kind 2 are letters alone and get lines of
+        their own. All others, kind 3, are encoded one by one.
         """
-        order = np.argsort(~plain, kind="stable")
-        n = int(plain.sum())
-        run = b"".join(pieces[k] for k in order[:n]).decode()
-        parts, step = [], 1 << 16
-        while run:  # cut before a space
-            cut = run.find(" ", step) if len(run) > step else -1
-            parts.append(run if cut < 0 else run[:cut])
-            run = "" if cut < 0 else run[cut:]
-        run_ids = np.array([i for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False) for i in e.ids], self.ids.dtype)
-        first = np.flatnonzero(self.opens[run_ids])
-        rest = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[k].decode() for k in order[n:]], add_special_tokens=False)]
-        sizes = np.empty(len(pieces), np.int64)
-        sizes[order] = np.r_[np.diff(np.r_[first, len(run_ids)]), [len(x) for x in rest]].astype(np.int64)
-        ids = np.r_[run_ids, np.array([i for x in rest for i in x], self.ids.dtype)]
-        starts = np.empty(len(pieces), np.int64)
-        starts[order] = np.cumsum(np.r_[0, sizes[order]])[:-1]
-        return ids[_expand(starts, sizes)], sizes
+        starts = np.cumsum(sizes) - sizes
+        foreign = ~_LATIN[data]
+        foreign[1:] |= (data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7))  # the signs for times and divided by
+        foreign = np.add.reduceat(foreign, starts, dtype=np.int64)
+        spaced = (data[starts] == 32) & (sizes > 1)
+        kinds = np.select([spaced & (foreign == 1), spaced & (np.add.reduceat(~_TEXT[data], starts, dtype=np.int64) == 1), foreign == 0],
+                          [0, 1, 2], 3)
+        order = np.argsort(kinds, kind="stable")
+        groups = np.split(order, np.searchsorted(kinds[order], [1, 2, 3]))
+        ids, counts = [], []
+        for group, words in zip(groups[:2], (True, False)):
+            ids.append(self._run(data[_expand(starts[group], sizes[group])], 32, words))
+            counts.append(np.diff(np.r_[np.flatnonzero(self.opens[ids[-1]]), len(ids[-1])]))
+        ends = np.cumsum(sizes[groups[2]])
+        lines = self._run(np.insert(data[_expand(starts[groups[2]], sizes[groups[2]])], ends - sizes[groups[2]], 10), 10, True)
+        inner = lines != self.line_end
+        ids.append(lines[inner])
+        counts.append(np.diff(np.r_[np.flatnonzero(~inner), len(lines)]) - 1)
+        rest = [data[starts[k]:starts[k] + sizes[k]].tobytes().decode() for k in groups[3]]
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        ids.append(np.array([i for x in rest for i in x], self.ids.dtype))
+        counts.append(np.array([len(x) for x in rest], np.int64))
+        own, at = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
+        own[order] = np.concatenate(counts)
+        at[order] = np.cumsum(own[order]) - own[order]
+        return np.concatenate(ids)[_expand(at, own)], own
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in some bytes, and how many each text has."""
         if not len(data):
             return self.ids[:0], np.zeros(len(offsets) - 1, np.int64)
         cut = np.zeros(len(data) + 1, bool)
-        after = np.r_[data[1:], np.uint8(0)]
-        cut[:-1] = (data == 32) & (after > 32) & (after != 0x7F) & ~np.isin(after, _MAY_BE_SPACE)
         letter = _LETTERS[data]
+        cut[:-2] = (data[:-1] == 32) & _PRINTS[data[1:]]
         cut[1:-1] |= letter[:-1] & _MARKS[data[1:]]
         cut[2:-1] |= (data[1:-1] == 10) & (data[:-2] > 32) & (data[:-2] < 0x7F) & letter[2:]
         cut[offsets] = True
@@ -99,10 +138,9 @@ class _Encoder:
         new = np.r_[self.keys, np.uint64(0)][place] != keys if len(self.keys) else np.ones(len(keys), bool)
         new |= place == len(self.keys)
         if new.any():
-            raw, first, last = data.tobytes(), starts[first[new]], ends[first[new]]
-            other = np.r_[0, np.cumsum((data <= 32) | (data == 60) | (data == 0x7F) | np.isin(data, _MAY_BE_SPACE))]
-            plain = (data[first] == 32) & (last - first > 1) & (other[last] - other[first] == 1)
-            ids, sizes = self._encode([raw[a:b] for a, b in zip(first.tolist(), last.tolist())], plain)
+            pieces = first[new]
+            lengths = ends[pieces] - starts[pieces]
+            ids, sizes = self._encode(data[_expand(starts[pieces], lengths)], lengths)
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.r_[self.ids, np.zeros(max(len(ids), len(self.ids)), self.ids.dtype)]
             self.ids[self.used:self.used + len(ids)] = ids
