@@ -163,12 +163,33 @@ def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 _ENCODERS: dict[int, _Encoder] = {}
 
 
+def encoder(definition: str) -> _Encoder:
+    """The encoder of a tokenizer file's content, kept for later tasks of the same worker."""
+    name = zlib.crc32(definition.encode())
+    if name not in _ENCODERS:
+        _ENCODERS[name] = _Encoder(definition)
+    return _ENCODERS[name]
+
+
+def encode_documents(encode: _Encoder, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Ids of a text column in steps: first row, end row, the ids of these rows with the end id after each, and their numbers."""
+    for row, end, data, offsets in chunks(texts, STEP_BYTES):
+        values, counts = encode(data, offsets)
+        out = np.full(len(values) + len(counts), end_id, values.dtype)
+        keep = np.ones(len(out), bool)
+        keep[np.cumsum(counts + 1) - 1] = False
+        out[keep] = values
+        yield row, end, out, counts + 1
+
+
+def read_definition(tokenizer_file: str) -> str:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return json.dumps(json.load(file))
+
+
 def _shards(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = zlib.crc32(definition.encode())
-        if name not in _ENCODERS:
-            _ENCODERS[name] = _Encoder(definition)
-        encode = _ENCODERS[name]
+        encode = encoder(definition)
         width = max(1, (len(encode.opens) - 1).bit_length())
         docs: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
@@ -184,14 +205,9 @@ def _shards(definition: str, end_id: int):
                 "tokens": pa.array([WaveletMatrix.build(values, width).to_bytes()])})
 
         for batch in batches:
-            for row, end, data, offsets in chunks(batch.column("text"), STEP_BYTES):
-                values, counts = encode(data, offsets)
-                out = np.full(len(values) + len(counts), end_id, values.dtype)
-                keep = np.ones(len(out), bool)
-                keep[np.cumsum(counts + 1) - 1] = False
-                out[keep] = values
+            for row, end, out, counts in encode_documents(encode, batch.column("text"), end_id):
                 docs.append(batch.column("id")[row:end].to_numpy())
-                sizes.append(counts + 1)
+                sizes.append(counts)
                 tokens.append(out)
                 if sum(map(len, tokens)) >= SHARD_TOKENS:
                     yield close()
@@ -208,8 +224,7 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, out: str, end_
     together, in no set order. The tokenizer file is a byte-level one, read
     where the query is built; no text is cut or left out.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = json.dumps(json.load(file))
+    definition = read_definition(tokenizer_file)
     (documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
      .repartitionByRange("id").sortWithinPartitions("id")
      .mapInArrow(_shards(definition, end_id), "first_id long, n_tokens long, ids binary, lengths binary, tokens binary")
