@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.store import checkpoint_dir
@@ -29,6 +29,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark.range(0)) or tempfile.mkdtemp()}/{name}-{uuid.uuid4().hex}"
 
 
+def join_heavy(rows: DataFrame, table: DataFrame, keys: list[str], heavy: Column) -> DataFrame:
+    """Rows with their match in a table that has each key once; rows without one go.
+
+    A key that many rows have would fill one task. ``heavy`` marks the entries
+    of such keys, of which there may only be few: these are sent to all tasks.
+    """
+    others = [c for c in table.columns if c not in keys]
+    found = rows.join(F.broadcast(table.where(heavy).withColumn("_heavy", F.lit(True))), keys, "left")
+    light = found.where("_heavy is null").drop(*others, "_heavy").join(table.where(~heavy), keys)
+    return found.where("_heavy").drop("_heavy").unionByName(light)
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour or itself."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from sparkledger.llm.links import new_folder, stored
 from sparkledger.llm.token_files import encode_documents, encoder, read_definition
 
-#: Rows of a side table, at most 40 MB, up to which it is sent to all tasks instead of being joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Rows of a side table, about 40 MB, up to which it is sent to all tasks instead of being joined by a shuffle.
+BROADCAST_ROWS = 250_000
 #: Sequences that one task may number.
 _PER_BLOCK = 1 << 40
 

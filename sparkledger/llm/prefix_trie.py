@@ -11,7 +11,6 @@ the sketch never decides a result, only how much is shuffled.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.llm.links import stored
+from sparkledger.llm.links import join_heavy, stored
+from sparkledger.llm.sketch import Sketch
 
-#: Most cells in each of the sketch's two rows. It bounds a task's sketch to 64 MB and the finished one to 8 MB.
-MOST_CELLS = 1 << 25
-_SLICE = 1 << 16
+#: Most cells of the sketch. It bounds a task's sketch to 64 MB and the finished one to 8 MB.
+MOST_CELLS = 1 << 26
 #: A node with more than this share of all openings is joined by broadcast; there can be no more than its inverse.
 _HEAVY = 1e-3
 
@@ -44,61 +43,17 @@ def _openings(turns: DataFrame) -> DataFrame:
                        F.col("b").bitwiseXOR(F.col("y")).alias("up_b"))
 
 
-def _cells(batch: pa.RecordBatch, a: str, b: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of digests in the sketch's two rows."""
-    one, two = (batch.column(c).to_numpy().astype(np.uint64) & np.uint64(width - 1) for c in (a, b))
-    return one.astype(np.int64), two.astype(np.int64) + width
-
-
-def _count(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * width, np.uint8)  # 0, 1, or 2 for more
-        for batch in batches:
-            cells, times = np.unique(np.concatenate(_cells(batch, "a", "b", width)), return_counts=True)
-            counts[cells] = np.minimum(counts[cells] + np.minimum(times, 2), 2)
-        for k in range(0, len(counts), _SLICE):
-            part = counts[k:k + _SLICE]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": [k // _SLICE], "counts": [zlib.compress(part.tobytes(), 1)]})
-    return run
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the counts of each slice, whose rows follow each other, and keep which cells were met more than once."""
-    at, total = None, None
-
-    def done() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"slice": [at], "bits": [np.packbits(total > 1).tobytes()]})
-
-    for batch in batches:
-        for k, raw in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-            part = np.frombuffer(zlib.decompress(raw), np.uint8)
-            if k != at:
-                if at is not None:
-                    yield done()
-                at, total = k, part
-            else:
-                total = np.minimum(total + part, 2)
-    if at is not None:
-        yield done()
-
-
 def _screened(openings: DataFrame, most_cells: int) -> DataFrame:
     """Add ``alone`` and ``up_alone``: whether the sketch proves that the opening, and the one before it, occur once."""
-    spark = openings.sparkSession
-    width = max(_SLICE, min(most_cells, 1 << (8 * openings.count()).bit_length()))
-    slices = (openings.select("a", "b").mapInArrow(_count(width), "slice long, counts binary")
-              .repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up, "slice long, bits binary"))
-    bits = np.zeros(2 * width // 8, np.uint8)
-    for row in slices.collect():  # 8 MB at most
-        bits[row["slice"] * _SLICE // 8:][:_SLICE // 8] = np.frombuffer(row["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(bits)
+    def hashes(batch: pa.RecordBatch, names: tuple[str, str] = ("a", "b")) -> Iterator[tuple[np.ndarray, ...]]:
+        yield tuple(batch.column(c).to_numpy().astype(np.uint64) for c in names)
+
+    sketch = Sketch(openings.select("a", "b"), hashes, 2, 2, 8 * openings.count(), most_cells)
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, a, b in (("alone", "a", "b"), ("up_alone", "up_a", "up_b")):
-                often = [(shared.value[c >> 3] >> (7 - (c & 7)).astype(np.uint8)) & 1 for c in _cells(batch, a, b, width)]
-                batch = batch.append_column(name, pa.array((often[0] & often[1]) == 0))
+            for name, of in (("alone", ("a", "b")), ("up_alone", ("up_a", "up_b"))):
+                batch = batch.append_column(name, pa.array(~sketch.often(next(hashes(batch, of)))))
             yield batch
 
     found = openings.mapInArrow(screen, openings.schema.simpleString()[7:-1] + ",alone:boolean,up_alone:boolean")
@@ -110,11 +65,9 @@ def _with_groups(rows: DataFrame) -> DataFrame:
     keys = ["depth", "a", "b"]
     groups = stored(rows.where("not alone").groupBy(*keys).agg(
         F.min("conv_id").alias("owner"), F.count("*").alias("n_convs"), F.sum(F.col("last").cast("long")).alias("n_ends")))
-    heavy = F.col("n_convs") > F.lit(_HEAVY) * F.lit(rows.count())
-    found = rows.join(F.broadcast(groups.where(heavy)), keys, "left")
-    light = found.where("owner is null and not alone").drop("owner", "n_convs", "n_ends").join(groups.where(~heavy), keys)
-    own = found.where("alone").withColumns({"owner": F.col("conv_id"), "n_convs": F.lit(1).cast("long"), "n_ends": F.col("last").cast("long")})
-    return found.where("owner is not null and not alone").unionByName(light).unionByName(own)
+    found = join_heavy(rows.where("not alone"), groups, keys, F.col("n_convs") > F.lit(_HEAVY) * F.lit(rows.count()))
+    return found.unionByName(rows.where("alone").withColumns({
+        "owner": F.col("conv_id"), "n_convs": F.lit(1).cast("long"), "n_ends": F.col("last").cast("long")}))
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, most_cells: int = MOST_CELLS) -> tuple[DataFrame, DataFrame]:

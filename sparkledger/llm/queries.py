@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import (credentials, decontaminate, licenses, main_text, mixing, ngram_join, packing, personal_data, quality,
+from sparkledger.llm import (collocations, credentials, decontaminate, licenses, main_text, mixing, ngram_join, packing, personal_data, quality,
                              spot_signatures, token_files)
 from sparkledger.llm.links import stored
 
@@ -69,3 +69,7 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations.collocations(_table(spark, folder, "documents"))
