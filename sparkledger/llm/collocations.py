@@ -6,9 +6,9 @@ word and the next to the node of the next and the one after. Where a piece
 ends, the edge is shorter. So only edges are counted over the corpus: a node
 occurs as often as edges leave it, and a word as often as edges begin with it.
 
-A phrase cannot be frequent if two words in it seldom stand together. A sketch
-of all pairs of words tells these first, and the text counts as ending there,
-which keeps most rare edges from being shuffled and changes no frequent count.
+Most runs of two or three words are rare. A sketch of all of them tells these
+first. An edge is then cut short before the word that makes it rare, as if the
+piece ended there: few edges are shuffled, and no frequent count changes.
 """
 
 from __future__ import annotations
@@ -45,20 +45,21 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _parsed(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Words of a batch in steps, with a hash of each word and its language, and of each with the next."""
+    """Words of a batch in steps, with hashes of each word and its language, with the next, and with the next two."""
     langs = batch.column("lang").dictionary_encode()
     codes = langs.indices.to_numpy(zero_copy_only=False)
     for row, end, data, offsets in chunks(batch.column("text"), STEP_BYTES):
         starts, ends, text, follows = _words(data, offsets)
         with np.errstate(over="ignore"):
             words = span_hashes(data, starts, ends) * np.uint64(3) + codes[row:end][text].astype(np.uint64)
-            pairs = mix(words[:-1] * np.uint64(5) + words[1:])
-        yield data, starts, ends, codes[row:end][text], follows, words, np.r_[pairs, np.uint64(0)][:len(words)], langs.dictionary
+            pairs = mix(words * np.uint64(5) + np.roll(words, -1))
+            triples = mix(pairs * np.uint64(7) + np.roll(words, -2))
+        yield data, starts, ends, codes[row:end][text], follows, words, pairs, triples, langs.dictionary
 
 
-def _pair_hashes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    for *_, follows, _, pairs, _ in _parsed(batch):
-        yield (pairs[follows],)
+def _run_hashes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    for *_, follows, _, pairs, triples, _ in _parsed(batch):
+        yield (np.concatenate([pairs[follows], triples[follows & np.r_[follows[1:], False][:len(follows)]]]),)
 
 
 def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,14 +88,12 @@ def _edges(sketch: Sketch):
             return pa.RecordBatch.from_arrays([langs, phrases, pa.array(times)], ["lang", "edge", "n"])
 
         for batch in batches:
-            for data, starts, ends, codes, follows, words, pairs, langs in _parsed(batch):
+            for data, starts, ends, codes, follows, words, pairs, triples, langs in _parsed(batch):
                 if not len(starts):
                     continue
                 two = follows & sketch.often((pairs,))
-                three = two & np.r_[two[1:], False]
-                with np.errstate(over="ignore"):
-                    third = mix(pairs * np.uint64(7) + np.r_[words[2:], words[:2]][:len(words)])
-                keys = np.select([three, two], [third, pairs], mix(words))
+                three = two & np.r_[follows[1:], False] & sketch.often((triples,))
+                keys = np.select([three, two], [triples, pairs], mix(words))
                 keys, first, times = np.unique(keys, return_index=True, return_counts=True)
                 text, stops = _joined(data, starts, ends, first, 1 + two[first].astype(np.int64) + three[first])
                 phrases = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(np.r_[0, stops].astype(np.int32)), pa.py_buffer(text)])
@@ -109,13 +108,13 @@ def _edges(sketch: Sketch):
 def phrase_graph(documents: DataFrame, at_least: int = 10) -> DataFrame:
     """The graph's edges: lang, edge (one to three words joined by spaces) and n, how often it occurs.
 
-    An edge of fewer than three words ends a piece, or stands before a pair of
-    words that occurs fewer than ``at_least`` times. The language of a document
+    An edge of fewer than three words ends a piece, or stands before a word with
+    which it would occur fewer than ``at_least`` times. The language of a document
     without one is ``und``. Null texts are empty.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     characters = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    sketch = Sketch(texts, _pair_hashes, 1, at_least, characters // 12)
+    sketch = Sketch(texts, _run_hashes, 1, at_least, characters // 6)
     return texts.mapInArrow(_edges(sketch), "lang string, edge string, n long").groupBy("lang", "edge").agg(F.sum("n").alias("n"))
 
 
