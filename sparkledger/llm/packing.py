@@ -210,7 +210,7 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, window: int =
     planned = F.array(piece(whole, F.col("rest"), F.col("sequence") + F.floor(k / F.col("times")), F.col("at") + k % F.col("times") * F.col("rest")))
     # left over: the remainder's place in the stream, and the cuts within it
     begin = F.col("at") + k * F.col("rest")
-    end, last = begin + F.col("rest"), F.array(*[F.lit(x).cast("long") for x in _cut_places(total, window)])
+    end, last = begin + F.col("rest"), F.array(*map(F.lit, _cut_places(total, window))).cast("array<long>")
     cuts = F.array_distinct(F.concat(F.array(begin, F.floor(end / window) * window), last))
     cuts = F.array_sort(F.filter(cuts, lambda c: (c >= begin) & (c < end)))
     tail = total - total % window
