@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkledger.functions.core import live
+from sparkledger.operators import entities as E
 from sparkledger.operators import rates as X
 from sparkledger.operators import spending as P
 from sparkledger.plans.ledger import DEFAULT_AS_OF, Ledger
+from sparkledger.sources import app_files as A
 from sparkledger.sources import export as O
 from sparkledger.sources import rate_payloads as S
 from sparkledger.sources.tables import RATE
@@ -47,6 +50,45 @@ def connect_books(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return stored
 
 
+FILE_SCHEMA = ("file_id bigint, path string, status string, reason string, base_currency string, table_count bigint, row_count bigint, "
+               "accounts bigint, transactions bigint")
+
+
+def ingest_app_files(spark: SparkSession, files: DataFrame, out: str | None = None) -> DataFrame:
+    """Load the tables of every usable app file, and register all files; return the stored registry.
+
+    ``files`` has file_id, path and content. Writes ``tables/<name>`` with the
+    rows of all usable files, ``registry`` with one row per file, and
+    ``rejects`` with the unusable ones and their reasons. A rerun replaces them.
+    """
+    root = output_dir(spark, out, "app_files")
+    contents = f"{root}/contents"
+    A.read_app_files(files).write.mode("overwrite").parquet(contents)
+    found = spark.read.schema(A.CONTENT_SCHEMA).parquet(contents)
+    raw = A.ledger_tables(spark, f"{root}/tables", A.write_tables(found, f"{root}/tables"))
+
+    sizes = found.where("name is not null").groupBy("file_id").agg(
+        F.countDistinct("name").alias("table_count"), F.sum(F.size("rows")).alias("row_count"))
+    kinds = E.entity_map(raw["book_meta"])
+    accounts = live(raw["accounts"]).groupBy("book_id").agg(F.count("*").alias("accounts"))
+    transactions = (live(raw["txns"]).join(kinds, "book_id").where("z_ent = ent_cashflow or z_ent = ent_investment")
+                    .groupBy("book_id").agg(F.count("*").alias("transactions")))
+    registry = found.where("name is null").select("file_id", "path", "reason").join(sizes, "file_id", "left")
+    for table in (E.base_currency(raw["book_meta"], raw["accounts"]).drop("source"), accounts, transactions):
+        registry = registry.join(table.withColumnRenamed("book_id", "file_id"), "file_id", "left")
+    counts = [F.when(F.col("reason").isNull(), F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("table_count", "row_count", "accounts", "transactions")]
+    (registry.select("file_id", "path", F.when(F.col("reason").isNull(), "ok").otherwise("rejected").alias("status"), "reason", "base_currency", *counts)
+     .write.mode("overwrite").parquet(f"{root}/registry"))
+    stored = spark.read.schema(FILE_SCHEMA).parquet(f"{root}/registry")
+    stored.where("status = 'rejected'").select("file_id", "path", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+    return stored
+
+
+def ingest_books(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Register the app files that a landing holds in its table ``app_files``."""
+    return ingest_app_files(spark, spark.read.parquet(f"{path}/app_files.parquet"), out)
+
+
 RATE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("rate", RATE),
                             T.StructField("source", T.StringType()), T.StructField("book_id", T.LongType()),
                             T.StructField("from_ccy", T.StringType()), T.StructField("to_ccy", T.StringType())])
