@@ -206,6 +206,23 @@ def rate_coverage(rates: DataFrame) -> DataFrame:
             .select("book_id", "pair", "source", "first", "last", "days"))
 
 
+def compare_rates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per book and pair, how many dates have the same rate and source in two rate tables, or differ.
+
+    ``changed`` dates are in both, ``added`` only in ``after``, ``lost`` only in
+    ``before``. Unknown (NULL) codes are equal to each other.
+    """
+    keys = ["book_id", "from_ccy", "to_ccy", "date"]
+    old = before.select(*keys, F.struct("rate", "source").alias("old"), F.lit(None).cast("struct<rate:decimal(19,12),source:string>").alias("new"))
+    new = after.select(*keys, F.lit(None).cast("struct<rate:decimal(19,12),source:string>").alias("old"), F.struct("rate", "source").alias("new"))
+    days = old.unionByName(new).groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    equal = F.col("old.rate").eqNullSafe(F.col("new.rate")) & F.col("old.source").eqNullSafe(F.col("new.source"))
+    return days.groupBy("book_id", "from_ccy", "to_ccy").agg(
+        F.count_if(both & equal).alias("same"), F.count_if(both & ~equal).alias("changed"),
+        F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("lost"))
+
+
 def convert(facts: DataFrame, rates: DataFrame, base: DataFrame, date_col: str, amount_col: str | None,
             out_amount: str | None = None, fallback_earliest: bool = True) -> DataFrame:
     """Add ``base_currency`` and ``fx_rate`` (and a rounded base amount) as of ``date_col``.

@@ -9,14 +9,18 @@ anything it did not write.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkledger.functions.core import live
+from sparkledger.functions.store import materialize
 from sparkledger.operators import entities as E
 from sparkledger.operators import rates as X
 from sparkledger.operators import spending as P
+from sparkledger.plans import reports as R
 from sparkledger.plans.ledger import DEFAULT_AS_OF, Ledger
 from sparkledger.sources import app_files as A
 from sparkledger.sources import export as O
@@ -95,14 +99,10 @@ RATE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("
 
 
 def _write_rates(rates: DataFrame, where: str) -> None:
-    """Store a rate table hash-partitioned by book and pair, each file sorted by book, pair and date.
-
-    No folder per book or pair: with many books that would be millions of
-    small files. Sorted files let a reader skip row groups by book.
-    """
+    """Store a rate table with one folder per book and pair, sorted by date, so that readers open only what they need."""
     keys = ["book_id", "from_ccy", "to_ccy"]
     (rates.repartition(*keys).sortWithinPartitions(*keys, "date")
-     .write.mode("overwrite").parquet(where))
+     .write.mode("overwrite").partitionBy(*keys).parquet(where))
 
 
 def _read_rates(spark, where: str) -> DataFrame:
@@ -118,7 +118,7 @@ def sync_rates(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | N
     rebuilt whole on every run.
     """
     root = output_dir(spark, out, "rates")
-    lg = Ledger.load(spark, path, as_of=as_of, rate_preferences=preferences)
+    lg = Ledger.of(spark, path, as_of=as_of, rate_preferences=preferences)
     rates = lg.rates.join(lg.accepted, "book_id", "left_semi")
     _write_rates(rates, f"{root}/rates")
     stored = _read_rates(spark, f"{root}/rates")
@@ -198,6 +198,53 @@ def export_report(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str
 def export_rate_series(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Store each book's rate table as one ``date,rate,source`` CSV file per pair; return it read back."""
     root = output_dir(spark, out, "rate_series")
-    lg = Ledger.load(spark, path, as_of=as_of)
+    lg = Ledger.of(spark, path, as_of=as_of)
     O.write_rate_series(lg.rates, root)
     return O.read_rate_series(spark, root)
+
+
+def check_rate_series(spark: SparkSession, path: str | Ledger, files: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Load the per-pair rate files under ``files`` into a stored rate table, and compare it with a fresh sync.
+
+    One row per accepted book and pair, with the numbers of dates that are the
+    same, changed, added by the sync or lost. The loaded table is
+    ``loaded`` under ``out`` and can serve reports as the rates of a ``Ledger``.
+    """
+    root = output_dir(spark, out, "rate_check")
+    lg = Ledger.of(spark, path, as_of=as_of)
+    _write_rates(O.read_rate_series(spark, files), f"{root}/loaded")
+    loaded = _read_rates(spark, f"{root}/loaded").join(lg.accepted, "book_id", "left_semi")
+    return X.compare_rates(loaded, sync_rates(spark, lg, out=f"{root}/fresh"))
+
+
+#: The standard reports of a publication; each is written under its function's name.
+PUBLISHED = [
+    R.spending_by_category, R.spending_by_category_month, R.spending_by_payee, R.spending_trend, R.recurring_charges, R.price_increases,
+    R.largest_expenses, R.income_vs_expense, R.net_worth_by_account, R.net_worth_by_type, R.currency_exposure, R.net_worth_history,
+    R.portfolio, R.allocation, R.unrealized_by_lot, R.security_return, R.dividends_by_year, R.investment_activity, R.uncategorized,
+    R.possible_duplicates, R.one_legged_transfers, R.stale_accounts, R.old_uncleared, R.stale_prices, R.lot_reconciliation, R.missing_rates,
+    R.hygiene_summary]
+
+
+def publish_reports(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | None = None, reports=None) -> DataFrame:
+    """Refresh the rates once, then write every standard report of all accepted books as CSV and as JSON lines.
+
+    Rates and the relations that most reports share are stored first, under
+    ``rates`` and ``relations``; each report then goes to ``reports/<name>``.
+    Returns, per report and accepted book, the number of rows read back from
+    the CSV files, also where it is 0. A rerun replaces all files.
+    """
+    root = output_dir(spark, out, "publication")
+    source = Ledger.load(spark, path, as_of=as_of)
+    lg = Ledger(spark, source.raw, as_of=as_of, rates=sync_rates(spark, source, out=f"{root}/rates"))
+    lg.keep(f"{root}/relations", "registry", "transactions_full", "lines", "splits_base", "holdings")
+    accepted, counts = lg.accepted, []
+    for report in reports or PUBLISHED:
+        name, rows = report.__name__, materialize(report(spark, lg).join(accepted, "book_id", "left_semi"))
+        O.write_report(rows, f"{root}/reports/{name}")
+        back = O.read_report_csv(spark, f"{root}/reports/{name}/csv", rows.schema)
+        counts.append(back.groupBy("book_id").count().select(F.lit(name).alias("report"), "book_id", "count"))
+        rows.unpersist()
+    names = F.explode(F.array(*[F.lit(r.__name__) for r in reports or PUBLISHED])).alias("report")
+    return (accepted.select(names, "book_id").join(reduce(DataFrame.unionByName, counts), ["report", "book_id"], "left")
+            .select("report", "book_id", F.coalesce("count", F.lit(0)).alias("row_count")))

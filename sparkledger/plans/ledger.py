@@ -33,18 +33,31 @@ class Ledger:
     """Normalized relations of every book in a set of raw tables."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
-                 base: str | None = None, rate_preferences: dict[str, str] | None = None):
+                 base: str | None = None, rate_preferences: dict[str, str] | None = None, rates: DataFrame | None = None):
         self.spark = spark
         self.raw = tables
         self.as_of = to_date(as_of)
         self.base_override = base
         self.rate_preferences = rate_preferences or {}
+        if rates is not None:  # a stored rate table: no payload is parsed
+            self.rates = rates
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, **kwargs) -> "Ledger":
         """Read the raw tables under ``path`` (one ``<table>.parquet`` each)."""
         return cls(spark, read_tables(spark, path), **kwargs)
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: "str | Ledger", **kwargs) -> "Ledger":
+        """The ledger itself, or that of a landing folder; ``kwargs`` only count for a folder."""
+        return source if isinstance(source, cls) else cls.load(spark, source, **kwargs)
+
+    def keep(self, root: str, *relations: str) -> None:
+        """Store relations under ``root``, so that all later reports read them instead of deriving them again."""
+        for name in relations:
+            getattr(self, name).write.mode("overwrite").parquet(f"{root}/{name}")
+            setattr(self, name, self.spark.read.parquet(f"{root}/{name}"))
+
     def period(self, start=None, end=None) -> tuple[dt.date, dt.date]:
         """An inclusive period; the default is the twelve months to ``as_of``."""
         end = to_date(end) if end is not None else self.as_of

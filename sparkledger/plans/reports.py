@@ -4,7 +4,9 @@ Each function takes ``(spark, path)`` plus keyword parameters whose defaults
 are the usual run: reporting day ``as_of`` (see ``DEFAULT_AS_OF``), the
 period of the twelve months to it, each book's own base currency. The raw
 tables are read from ``path`` (one ``<table>.parquet`` per table) and
-nothing is computed until the returned DataFrame is acted on.
+nothing is computed until the returned DataFrame is acted on. Most reports
+also take a ``Ledger`` in place of the path, whose relations and reporting
+day they then share.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ AS_OF = DEFAULT_AS_OF
 
 
 def _lg(spark, path, as_of=AS_OF, base=None, rate_preferences=None) -> Ledger:
-    return Ledger.load(spark, path, as_of=as_of, base=base, rate_preferences=rate_preferences)
+    return Ledger.of(spark, path, as_of=as_of, base=base, rate_preferences=rate_preferences)
 
 
 # -- registry -----------------------------------------------------------------
@@ -324,6 +326,10 @@ def one_legged_transfers(spark, path) -> DataFrame:
     return H.one_legged_transfers(lg.lines, lg.transfers)
 
 
+def suggest_categories(spark, path) -> DataFrame:
+    return H.suggest_categories(_lg(spark, path).lines)
+
+
 def stale_accounts(spark, path, as_of=AS_OF) -> DataFrame:
     lg = _lg(spark, path, as_of)
     return H.stale_accounts(lg.open_accounts, lg.transactions, lg.as_of)

@@ -37,12 +37,8 @@ def _latest_per_day(cands: DataFrame, order: list[str]) -> DataFrame:
                     F.col("_w.source").alias("source")))
 
 
-def parse_daily_rates(payloads: DataFrame) -> DataFrame:
-    """Daily-rate JSON: ``rates.{date}.{code}`` becomes one row per pair and date.
-
-    The pair is the payload's ``from_ccy`` to the inner code. Null and
-    non-positive values are dropped; rates are rounded to 12 decimals.
-    """
+def daily_values(payloads: DataFrame) -> DataFrame:
+    """The rates of each daily-rate payload, one per pair and date."""
     p = payloads.where(F.col("provider") == "frankfurter")
     doc = F.from_json("body", "struct<rates: map<string, map<string, string>>>")
     days = p.select("payload_id", "fetched_at", "from_ccy",
@@ -50,24 +46,25 @@ def parse_daily_rates(payloads: DataFrame) -> DataFrame:
     vals = days.select("payload_id", "fetched_at", "from_ccy", "_day",
                        F.explode("_codes").alias("to_ccy", "_value"))
     num = F.expr(f"try_cast(_value AS {_NUM})")
-    cands = (vals.where(F.col("_day").rlike(_ISO_DATE))
+    return (vals.where(F.col("_day").rlike(_ISO_DATE))
              .select("payload_id", "fetched_at", "from_ccy", "to_ccy",
                      F.expr("try_to_date(_day)").alias("date"), num.alias("_num"))
              .where(F.col("date").isNotNull() & (F.col("_num") > 0))
              .select("payload_id", "fetched_at", "from_ccy", "to_ccy", "date",
                      F.round("_num", 12).try_cast(RATE).alias("rate"), F.lit("frankfurter").alias("source")))
-    return _latest_per_day(cands, ["fetched_at", "payload_id"])
 
 
-def parse_chart_rates(payloads: DataFrame) -> DataFrame:
-    """Chart-quote JSON: the i-th bar stamp pairs with the i-th close.
+def parse_daily_rates(payloads: DataFrame) -> DataFrame:
+    """Daily-rate JSON: ``rates.{date}.{code}`` becomes one row per pair and date.
 
-    A bar belongs to the UTC day of its stamp plus one hour. Bars with a null
-    or non-positive close, or dated after the fetch day, are dropped. A
-    payload whose symbol is not ``FROMTO=X`` is a reverse quote, inverted; a
-    pair uses reverse payloads only when its direct ones give no row. Per
-    pair, day and payload the highest value is kept.
+    The pair is the payload's ``from_ccy`` to the inner code. Null and
+    non-positive values are dropped; rates are rounded to 12 decimals.
     """
+    return _latest_per_day(daily_values(payloads), ["fetched_at", "payload_id"])
+
+
+def chart_values(payloads: DataFrame) -> DataFrame:
+    """The usable bars of each chart payload: ``_value``, and whether the payload quotes the pair directly."""
     p = payloads.where(F.col("provider") == "yahoo")
     schema = ("struct<chart: struct<result: array<struct<timestamp: array<bigint>, "
               "indicators: struct<quote: array<struct<close: array<string>>>>>>>>")
@@ -82,11 +79,23 @@ def parse_chart_rates(payloads: DataFrame) -> DataFrame:
                                               closes.alias("close"))).alias("_bar"))
     close = F.expr(f"try_cast(_bar.close AS {_NUM})")
     value = F.when(F.col("_direct"), F.col("_close")).otherwise(F.lit(1).cast("decimal(1,0)") / F.col("_close"))
-    vals = (bars.select("*", _utc_day(F.col("_bar.ts") + 3600).alias("date"), close.alias("_close"))
+    return (bars.select("*", _utc_day(F.col("_bar.ts") + 3600).alias("date"), close.alias("_close"))
             .where(F.col("_close") > 0)
             .where(F.col("date") <= _utc_day(F.unix_seconds("fetched_at")))
             .select("payload_id", "fetched_at", "from_ccy", "to_ccy", "_direct", "date",
                     value.alias("_value")))
+
+
+def parse_chart_rates(payloads: DataFrame) -> DataFrame:
+    """Chart-quote JSON: the i-th bar stamp pairs with the i-th close.
+
+    A bar belongs to the UTC day of its stamp plus one hour. Bars with a null
+    or non-positive close, or dated after the fetch day, are dropped. A
+    payload whose symbol is not ``FROMTO=X`` is a reverse quote, inverted; a
+    pair uses reverse payloads only when its direct ones give no row. Per
+    pair, day and payload the highest value is kept.
+    """
+    vals = chart_values(payloads)
     # Provider payloads are a fixed, small set, so a window over each pair is cheap.
     has_direct = F.max(F.col("_direct").cast("int")).over(Window.partitionBy("from_ccy", "to_ccy"))
     usable = vals.withColumn("_has_direct", has_direct).where(F.col("_direct") | (F.col("_has_direct") == 0))
@@ -124,6 +133,15 @@ def _csv_valid(f: DataFrame) -> Column:
             & F.round("_num", 12).try_cast(RATE).isNotNull())
 
 
+def csv_values(payloads: DataFrame) -> DataFrame:
+    """The usable lines of each CSV payload, with their place ``_pos``."""
+    f = _csv_fields(_csv_lines(payloads))
+    return f.where(_csv_valid(f)).select(
+        "payload_id", "fetched_at", "from_ccy", "to_ccy", "_pos",
+        F.expr("try_to_date(_date_text)").alias("date"),
+        F.round("_num", 12).try_cast(RATE).alias("rate"), "source")
+
+
 def read_rate_csv(payloads: DataFrame) -> DataFrame:
     """CSV payloads named ``FROM-TO.csv`` with lines ``date,rate[,source]``.
 
@@ -132,12 +150,7 @@ def read_rate_csv(payloads: DataFrame) -> DataFrame:
     column; a blank source
     becomes ``csv``. Within a payload the last line for a date wins.
     """
-    f = _csv_fields(_csv_lines(payloads))
-    cands = f.where(_csv_valid(f)).select(
-        "payload_id", "fetched_at", "from_ccy", "to_ccy", "_pos",
-        F.expr("try_to_date(_date_text)").alias("date"),
-        F.round("_num", 12).try_cast(RATE).alias("rate"), "source")
-    return _latest_per_day(cands, ["fetched_at", "payload_id", "_pos"])
+    return _latest_per_day(csv_values(payloads), ["fetched_at", "payload_id", "_pos"])
 
 
 def csv_rejects(payloads: DataFrame) -> DataFrame:
