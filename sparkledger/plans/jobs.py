@@ -226,7 +226,7 @@ PUBLISHED = [
     R.hygiene_summary]
 
 
-def publish_reports(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | None = None, reports=None) -> DataFrame:
+def publish_reports(spark: SparkSession, path: str | Ledger, as_of=DEFAULT_AS_OF, out: str | None = None, reports=None) -> DataFrame:
     """Refresh the rates once, then write every standard report of all accepted books as CSV and as JSON lines.
 
     Rates and the relations that most reports share are stored first, under
@@ -235,8 +235,8 @@ def publish_reports(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: st
     the CSV files, also where it is 0. A rerun replaces all files.
     """
     root = output_dir(spark, out, "publication")
-    source = Ledger.load(spark, path, as_of=as_of)
-    lg = Ledger(spark, source.raw, as_of=as_of, rates=sync_rates(spark, source, out=f"{root}/rates"))
+    source = Ledger.of(spark, path, as_of=as_of)
+    lg = Ledger(spark, source.raw, as_of=source.as_of, rates=sync_rates(spark, source, out=f"{root}/rates"))
     lg.keep(f"{root}/relations", "registry", "transactions_full", "lines", "splits_base", "holdings")
     accepted, counts = lg.accepted, []
     for report in reports or PUBLISHED:

@@ -57,11 +57,11 @@ def user_tags(spark, path) -> DataFrame:
 
 
 def payee_list(spark, path) -> DataFrame:
-    return N.payee_list(read_table(spark, path, "payees"))
+    return _lg(spark, path).payees
 
 
 def security_list(spark, path) -> DataFrame:
-    return N.security_list(read_table(spark, path, "securities"))
+    return _lg(spark, path).securities
 
 
 def transactions_view(spark, path) -> DataFrame:

@@ -65,6 +65,7 @@ REPORTS = [
     (R.dividends_by_year, ["book_id", "year", "security", "ticker", "action", "currency"]),
     (R.investment_activity, ["book_id", "id"]),
     (R.uncategorized, ["book_id", "line_id"]),
+    (R.suggest_categories, ["book_id", "line_id"]),
     (R.possible_duplicates, ["book_id", "account_id", "date", "payee", "amount"]),
     (R.one_legged_transfers, ["book_id", "line_id"]),
     (R.stale_accounts, ["book_id", "account_id"]),
@@ -85,7 +86,7 @@ REPORTS = [
     (R.dividend_history, ["book_id", "transaction_id", "line_id"]),
     (R.largest_expense_lines, ["book_id", "line_id"]),
     (R.match_names, ["book_id", "kind", "name"]),
-    (R.free_sql, ["book_id", "category"]),
+    (R.free_sql, ["book_id", "type", "currency"]),
     (R.budget_targets, ["book_id", "target_id"]),
     (R.budget_vs_actual, ["book_id", "item_id", "month"]),
     (R.bank_balance_check, ["book_id", "account_id"]),
