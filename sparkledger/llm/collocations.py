@@ -29,7 +29,7 @@ _GAP = _BREAK | np.isin(np.arange(256), [9, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes of text read at once, and different edges that a task holds before it puts them out.
-STEP_BYTES, HELD_EDGES = 2_000_000, 1_500_000
+STEP_BYTES, HELD_EDGES = 500_000, 1_000_000
 #: A word or node with more than this share of all words is joined by broadcast; there are at most three times its inverse.
 _HEAVY = 1e-3
 
@@ -80,11 +80,14 @@ def _edges(sketch: Sketch):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]] = []
 
-        def put_out() -> pa.RecordBatch:
+        def merge() -> None:
             keys, first, own = np.unique(np.concatenate([h[0] for h in held]), return_index=True, return_inverse=True)
             times = np.bincount(own, np.concatenate([h[1] for h in held])).astype(np.int64)
             langs, phrases = (pa.concat_arrays([h[k] for h in held]).take(pa.array(first)) for k in (2, 3))
-            held.clear()
+            held[:] = [(keys, times, langs, phrases)]
+
+        def put_out() -> pa.RecordBatch:
+            _, times, langs, phrases = held.pop()
             return pa.RecordBatch.from_arrays([langs, phrases, pa.array(times)], ["lang", "edge", "n"])
 
         for batch in batches:
@@ -99,8 +102,11 @@ def _edges(sketch: Sketch):
                 phrases = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(np.r_[0, stops].astype(np.int32)), pa.py_buffer(text)])
                 held.append((keys, times, langs.take(pa.array(codes[first])), phrases))
                 if sum(len(h[0]) for h in held) > HELD_EDGES:
-                    yield put_out()
+                    merge()
+                    if len(held[0][0]) > 0.8 * HELD_EDGES:
+                        yield put_out()
         if held:
+            merge()
             yield put_out()
     return run
 
