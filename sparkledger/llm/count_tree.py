@@ -68,7 +68,8 @@ def candidate_pairs(points: np.ndarray, sizes: np.ndarray, classes: np.ndarray,
     """
     if len(sizes) < 2:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    order = _order(np.column_stack([points, sizes]))
+    magnitude = np.minimum(12 * np.log2(sizes + 1), 255).astype(np.uint8)
+    order = _order(np.column_stack([points, magnitude]))
     tops, least = [points[order]], [sizes[order]]
     first, last = [classes[order]], [classes[order]]
     width = LEAF

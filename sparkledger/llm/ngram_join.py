@@ -116,20 +116,41 @@ def _prefixes(words: int, percent: int, buckets: int):
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """For each class, how many of a bucket's hashes it shares with another class, and what was counted before."""
-    join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    owner = np.repeat(join("classes", np.int64), join("lengths", np.uint32))
-    hashes = join("hashes", np.uint32)
-    order = np.lexsort((owner, hashes))
-    owner, hashes = owner[order], hashes[order]
-    new_hash = np.r_[True, hashes[1:] != hashes[:-1]]
-    new = new_hash | np.r_[True, owner[1:] != owner[:-1]]
-    owner, group = owner[new], (np.cumsum(new_hash) - 1)[new]
-    owner = owner[np.bincount(group)[group] > 1]
-    names, times = np.unique(owner, return_counts=True)
-    names, times = np.r_[names, join("known", np.int64)], np.r_[times, join("times", np.int64)]
-    return pa.table({"class": pa.array(names, pa.int64()), "shared": pa.array(times, pa.int64())})
+def _joined(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _shared(parts: int):
+    """How many of a bucket's hashes each class shares with another class, and what was counted before.
+
+    Counts are packed by the part that the class belongs to, so that there are
+    no more rows where classes spread over more buckets.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        owner = np.repeat(_joined(table, "classes", np.int64), _joined(table, "lengths", np.uint32))
+        hashes = _joined(table, "hashes", np.uint32)
+        order = np.lexsort((owner, hashes))
+        owner, hashes = owner[order], hashes[order]
+        new_hash = np.r_[True, hashes[1:] != hashes[:-1]]
+        new = new_hash | np.r_[True, owner[1:] != owner[:-1]]
+        owner, group = owner[new], (np.cumsum(new_hash) - 1)[new]
+        owner = owner[np.bincount(group)[group] > 1]
+        names, times = np.unique(owner, return_counts=True)
+        names, times = np.r_[names, _joined(table, "known", np.int64)], np.r_[times, _joined(table, "times", np.int64)]
+        part = (names.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        names, times, part = names[order], times[order].astype(np.int64), part[order]
+        cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
+        pairs = list(zip(cuts, [*cuts[1:], len(part)]))
+        return pa.table({"part": pa.array([int(part[a]) for a, _ in pairs], pa.int64()), "classes": pa.array([names[a:b].tobytes() for a, b in pairs], pa.binary()),
+                         "times": pa.array([times[a:b].tobytes() for a, b in pairs], pa.binary())})
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    names, own = np.unique(_joined(table, "classes", np.int64), return_inverse=True)
+    times = np.bincount(own, _joined(table, "times", np.int64), len(names)).astype(np.int64)
+    return pa.table({"class": pa.array(names), "shared": pa.array(times)})
 
 
 def _points(words: int, percent: int):
@@ -221,8 +242,8 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     buckets = max(partitions, (sizes.agg(F.sum("n")).first()[0] or 0) // COUNTED)
     least = F.ceil(F.lit(percent) * F.col("n") / 100)
     shared = (docs.mapInArrow(_prefixes(words, percent, buckets), "bucket long, classes binary, lengths binary, hashes binary, known binary, times binary")
-              .groupBy("bucket").applyInArrow(_shared, "class long, shared long")
-              .groupBy("class").agg(F.sum("shared").alias("shared")))
+              .groupBy("bucket").applyInArrow(_shared(buckets), "part long, classes binary, times binary")
+              .groupBy("part").applyInArrow(_summed, "class long, shared long"))
     left = classes.join(shared, "class").where(F.col("shared") >= F.ceil(least / 8)).select("id")
     sets = stored(docs.join(left, "id", "left_semi").mapInArrow(
         _points(words, percent), "id long, n long, members array<long>, keys array<long>, prefix array<long>, point binary"))
