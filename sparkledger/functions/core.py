@@ -42,6 +42,12 @@ def epoch_date(c) -> Column:
     return F.date_add(F.lit(EPOCH), F.floor(c / F.lit(86400)).cast("int"))
 
 
+def epoch_between(c: str, start: dt.date, end: dt.date) -> Column:
+    """Whether a raw timestamp lies on a day from ``start`` to ``end``, as bounds on the raw seconds that a scan can use."""
+    first, after = ((d - EPOCH).days * 86400.0 for d in (start, end + dt.timedelta(days=1)))
+    return (F.col(c) >= first) & (F.col(c) < after)
+
+
 def live(df: DataFrame) -> DataFrame:
     """Rows not soft-deleted: the deletion count is exactly 0 (NULL is not live)."""
     return df.where(F.col("z_deletioncount") == 0)

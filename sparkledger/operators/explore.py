@@ -6,6 +6,8 @@ types a rough name ("visa", "groc").
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,24 +41,27 @@ def match_names(categories: DataFrame, payees: DataFrame, tags: DataFrame, patte
     return u.where(icontains("name", pattern)).distinct()
 
 
-def register_views(lg) -> dict[str, DataFrame]:
-    """Temp views for free SQL: the normalized relations (``q_*``), rate tables and raw tables."""
-    views = {
-        "q_account": lg.accounts, "q_category": lg.categories, "q_tag": lg.user_tags, "q_payee": lg.payees,
-        "q_security": lg.securities, "q_transaction": lg.transactions, "q_split": lg.splits,
-        "q_split_base": lg.splits_base, "q_quote": lg.daily_quotes, "q_quote_latest": lg.latest_quotes,
-        "q_holding": lg.holdings, "q_investment_transaction": lg.investment_transactions,
-        "q_account_balance_monthly": lg.monthly_balances, "q_scheduled": lg.scheduled, "fx_rate": lg.rates,
-        "q_fx_latest": lg.latest_rates, "q_base_currency": lg.base,
-    }
-    views.update(lg.raw)
+#: Relations that free SQL can name, and where a ledger has them.
+VIEWS = {
+    "q_account": "accounts", "q_category": "categories", "q_tag": "user_tags", "q_payee": "payees", "q_security": "securities",
+    "q_transaction": "transactions", "q_split": "splits", "q_split_base": "splits_base", "q_quote": "daily_quotes",
+    "q_quote_latest": "latest_quotes", "q_holding": "holdings", "q_investment_transaction": "investment_transactions",
+    "q_account_balance_monthly": "monthly_balances", "q_scheduled": "scheduled", "fx_rate": "rates", "q_fx_latest": "latest_rates",
+    "q_base_currency": "base"}
+
+
+def register_views(lg, query: str) -> list[str]:
+    """Temp views of the relations and raw tables that a query names; no other relation is built."""
+    named = set(re.findall(r"\w+", query.lower()))
+    views = {name: getattr(lg, relation) for name, relation in VIEWS.items() if name in named}
+    views |= {name: table for name, table in lg.raw.items() if name in named}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    return views
+    return list(views)
 
 
 def free_sql(lg, query: str, start, end) -> DataFrame:
-    """Run a user query over the registered views with ``:start``, ``:end``, ``:as_of`` and ``:base`` bound.
+    """Run a user query over the relations it names, with ``:start``, ``:end``, ``:as_of`` and ``:base`` bound.
 
     ``:base`` is the base-currency override, or NULL where each book has its
     own. The views are gone after the call, and views of the same names that
@@ -64,7 +69,7 @@ def free_sql(lg, query: str, start, end) -> DataFrame:
     """
     catalog = lg.spark.catalog
     before = {t.name: lg.spark.table(t.name) for t in catalog.listTables() if t.isTemporary}
-    views = register_views(lg)
+    views = register_views(lg, query)
     args = {"start": start, "end": end, "as_of": lg.as_of, "base": lg.base_override}
     try:
         return lg.spark.sql(query, args={k: v for k, v in args.items() if f":{k}" in query})

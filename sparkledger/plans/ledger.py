@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.functions.core import add_months, to_date
+from sparkledger.functions.core import add_months, epoch_between, to_date
 from sparkledger.functions.store import materialize
 from sparkledger.operators import entities as E
 from sparkledger.operators import networth as W
@@ -114,6 +114,11 @@ class Ledger:
     def transactions(self) -> DataFrame:
         return self.transactions_full.select(*N.TRANSACTION_COLUMNS)
 
+    def transactions_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Transactions dated from ``start`` to ``end``; the period reaches the scan of the raw headers."""
+        txns = self.raw["txns"].where(epoch_between("zentereddate", start, end))
+        return N.transactions_view(txns, self.accounts, self.raw["payees"], self.entities).select(*N.TRANSACTION_COLUMNS)
+
     @cached_property
     def scheduled(self) -> DataFrame:
         return N.scheduled_transactions(self.raw["txns"], self.raw["accounts"], self.raw["payees"],
@@ -191,6 +196,13 @@ class Ledger:
     def splits_base(self) -> DataFrame:
         return X.convert(self.lines, self.rates, self.base, "date", "amount")
 
+    def splits_between(self, start: dt.date, end: dt.date) -> DataFrame:
+        """Converted lines of a period: from the relation of all lines if this ledger has it, else from the period's headers alone."""
+        if "splits_base" in self.__dict__:
+            return self.splits_base.where(F.col("date").between(F.lit(start), F.lit(end)))
+        lines = N.split_lines(self.raw["txn_lines"], self.transactions_between(start, end), self.categories)
+        return X.convert(lines, self.rates, self.base, "date", "amount")
+
     @cached_property
     def transaction_rates(self) -> DataFrame:
         return X.transaction_rates(self.splits_base)

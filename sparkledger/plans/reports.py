@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkledger.functions.core import add_months
 from sparkledger.operators import budgets as B
 from sparkledger.operators import cash as C
 from sparkledger.operators import entities as E
@@ -64,8 +65,10 @@ def security_list(spark, path) -> DataFrame:
     return _lg(spark, path).securities
 
 
-def transactions_view(spark, path) -> DataFrame:
-    return _lg(spark, path).transactions
+def transactions_view(spark, path, start=None, end=None) -> DataFrame:
+    """All transactions, or those of a period if a bound is given."""
+    lg = _lg(spark, path)
+    return lg.transactions if start is None and end is None else lg.transactions_between(*lg.period(start, end))
 
 
 def splits_view(spark, path) -> DataFrame:
@@ -202,7 +205,8 @@ def net_worth_change(spark, path, as_of=AS_OF, start=None) -> DataFrame:
 # -- spending ----------------------------------------------------------------------
 def _spend(fn, spark, path, as_of, start, end, **kw) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return fn(lg.splits_base, *lg.period(start, end), **kw)
+    period = lg.period(start, end)
+    return fn(lg.splits_between(*period), *period, **kw)
 
 
 def spending_by_category(spark, path, as_of=AS_OF, start=None, end=None) -> DataFrame:
@@ -219,12 +223,14 @@ def spending_by_payee(spark, path, as_of=AS_OF, start=None, end=None, k: int = 2
 
 def spending_trend(spark, path, as_of=AS_OF) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return P.spending_trend(lg.splits_base, lg.as_of)
+    first = add_months(lg.as_of.replace(day=1), -13)
+    return P.spending_trend(lg.splits_between(first, lg.as_of), lg.as_of)
 
 
 def recurring_charges(spark, path, as_of=AS_OF, start=None, end=None) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return P.recurring_charges(lg.splits_base, *lg.period(start, end), lg.as_of)
+    period = lg.period(start, end)
+    return P.recurring_charges(lg.splits_between(*period), *period, lg.as_of)
 
 
 def price_increases(spark, path, as_of=AS_OF, start=None, end=None) -> DataFrame:
@@ -241,7 +247,8 @@ def largest_expense_lines(spark, path, as_of=AS_OF, start=None, end=None, k: int
 
 def income_vs_expense(spark, path, as_of=AS_OF, start=None, end=None) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return P.income_vs_expense(lg.splits_base, *lg.period(start, end), lg.as_of)
+    period = lg.period(start, end)
+    return P.income_vs_expense(lg.splits_between(*period), *period, lg.as_of)
 
 
 def top_with_remainder(spark, path, as_of=AS_OF, start=None, end=None, k: int = 10) -> DataFrame:
@@ -258,7 +265,8 @@ def top_payees(spark, path, as_of=AS_OF, start=None, end=None, k: int = 20) -> D
 
 def category_spend_by_month(spark, path, pattern: str = "groc", as_of=AS_OF, start=None, end=None) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return P.category_spend_by_month(lg.splits_base, pattern, *lg.period(start, end))
+    period = lg.period(start, end)
+    return P.category_spend_by_month(lg.splits_between(*period), pattern, *period)
 
 
 def income_by_category_year(spark, path, as_of=AS_OF) -> DataFrame:
@@ -318,7 +326,8 @@ def uncategorized(spark, path, as_of=AS_OF, start=None, end=None, k: int = 50) -
 
 def possible_duplicates(spark, path, as_of=AS_OF, start=None, end=None, k: int = 50) -> DataFrame:
     lg = _lg(spark, path, as_of)
-    return H.possible_duplicates(lg.transactions, *lg.period(start, end), k=k)
+    period = lg.period(start, end)
+    return H.possible_duplicates(lg.transactions_between(*period), *period, k=k)
 
 
 def one_legged_transfers(spark, path) -> DataFrame:

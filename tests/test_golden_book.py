@@ -112,3 +112,19 @@ def test_checks_of_the_golden_book(spark, book):
 def test_another_base_currency(spark):
     lines = {r.id: float(r.amount_base) for r in R.splits_in_base(spark, ledger(spark, base="EUR")).collect()}
     assert lines[201] == -90.91 and lines[202] == -50
+
+
+def test_a_period_reaches_the_scan(spark, small_dir, capsys):
+    rows = R.transactions_view(spark, small_dir, start="2025-01-01", end="2025-01-31")
+    rows.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(zentereddate," in s and "LessThan(zentereddate," in s for s in scans)
+    everything = R.transactions_view(spark, small_dir).where("date between '2025-01-01' and '2025-01-31'")
+    assert sorted(map(str, rows.collect())) == sorted(map(str, everything.collect()))
+
+
+def test_free_sql_builds_only_what_a_query_names(spark):
+    book = ledger(spark)
+    rows = R.free_sql(spark, book, "SELECT name FROM Q_ACCOUNT a WHERE id IN (SELECT zaccount FROM txns WHERE zamount > 1000)")
+    assert [r.name for r in rows.collect()] == ["Checking"]
+    assert "rates" not in book.__dict__ and "categories" not in book.__dict__
