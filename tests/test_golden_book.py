@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from golden import ledger
+from golden import SCHEDULED, _line, _txn, golden_rows, ledger
 
 from sparkledger.plans import reports as R
 
@@ -128,3 +128,13 @@ def test_free_sql_builds_only_what_a_query_names(spark):
     rows = R.free_sql(spark, book, "SELECT name FROM Q_ACCOUNT a WHERE id IN (SELECT zaccount FROM txns WHERE zamount > 1000)")
     assert [r.name for r in rows.collect()] == ["Checking"]
     assert "rates" not in book.__dict__ and "categories" not in book.__dict__
+
+
+def test_scheduled_transactions_stay_out_of_the_lines(spark):
+    rows = golden_rows()
+    rows["txns"].append(_txn(108, SCHEDULED, 4, 30, "2026-10-01", -9, zrecurrencejson='{"every": "month"}'))
+    rows["txn_lines"].append(_line(208, 108, 11, -9))
+    book = ledger(spark, rows)
+    found = R.scheduled_transactions(spark, book).select("id", "next_date", "account", "currency", "payee", "amount", "recurrence_json").collect()
+    assert [tuple(map(plain, r)) for r in found] == [(108, "2026-10-01", "Credit Card", "USD", "Grocer", -9, '{"every": "month"}')]
+    assert R.splits_view(spark, book).where("id = 208").count() == 0
