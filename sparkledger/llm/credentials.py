@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.links import stored
-from sparkledger.llm.spans import spans, tagged, written
+from sparkledger.llm.spans import meets, spans, tagged, written
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -63,10 +63,10 @@ def find_credentials(documents: DataFrame, id_col: str = "doc_id", text_col: str
         tagged(F.col("h"), "hex", 2).alias("hex"),
         F.concat(roles(F.col("a"), "secret", False), roles(F.col("h"), "secret", False), roles(F.col("k"), "identifier", False),
                  roles(F.col("e"), "endpoint", True), roles(F.col("i"), "identifier", True), roles(F.col("r"), "secret", True)).alias("parts")))
-    own = F.concat("assign", "access", "hex")
-    parts = (found.where(F.size("parts") > 2).withColumn("own", own).select("id", "own", F.explode("parts").alias("p"))
-             .where(~F.col("p.weak") | ~F.exists("own", lambda s: (s["start"] < F.col("p.end")) & (F.col("p.start") < s["end"])))
-             .select("id", "p.*"))
+    # a link needs all three roles, so other texts are done here
+    complete = F.size(F.array_distinct("parts.role")) == 3
+    parts = stored(found.where(complete).select("id", F.explode("parts").alias("p")).select("id", "p.*")
+                   .withColumn("inside", meets(~F.col("weak"))).where("not weak or not inside").drop("inside"))
     linked = _linked(parts).groupBy("id").agg(F.collect_set(F.struct(
         "start", F.lit(3).alias("kind_order"), F.concat(F.lit("linked_"), "role").alias("kind"), "end")).alias("linked"))
     return (found.drop("parts").join(linked, "id", "left")
