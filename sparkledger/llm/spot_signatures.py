@@ -3,8 +3,8 @@
 A signature starts at a very common word and holds the next two content words.
 Menus and other boilerplate have few common words, running text has many, so
 the set of signatures follows the text proper. Where no common word is near, as
-in other languages, every word starts a signature. A fingerprint has the size of
-the whole set and its smallest hashes; likeness is taken from whole sets.
+in other languages, every word starts a signature. A fingerprint is the whole
+set, so that likeness can be taken from two fingerprints alone.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ ANCHORS = ("the a an of and to in is was are be for on with that this it as at b
            "el los las y es con por para se lo su una del").split()
 #: Words before and after that must hold no common one for a word to start a signature itself.
 NEAR = 6
-#: Hashes written into a fingerprint; a set of fewer is written whole.
-KEPT = 128
 
 _U = np.uint64
 
@@ -72,8 +70,13 @@ def signatures(texts: list[str]) -> list[np.ndarray]:
 
 
 def fingerprint(found: np.ndarray) -> str:
-    """The size of a signature set and its smallest hashes, as text."""
-    return f"{len(found)}:{base64.b64encode(found[:KEPT].astype('<u4').tobytes()).decode()}"
+    """A signature set as text: its 32-bit hashes, ascending."""
+    return base64.b64encode(found.astype("<u4").tobytes()).decode()
+
+
+def read_fingerprint(written: str) -> np.ndarray:
+    """The signature set of a fingerprint."""
+    return np.frombuffer(base64.b64decode(written), "<u4").astype(_U)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
