@@ -5,7 +5,8 @@ with a ratio of text to tags. The ratios are smoothed with a Gaussian, and
 lines above a threshold are content. They select regions of the page: the
 articles, or the text outside of them, or both, by where the content is. A
 selected article is kept whole, its short paragraphs included, without the
-elements that are never part of it.
+elements that are never part of it. The only article of a page is its main
+text, however long the text around it.
 """
 
 from __future__ import annotations
@@ -25,10 +26,14 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
 #: Elements whose text is never content.
 HIDDEN = frozenset("script style noscript template svg math title iframe object canvas select option button textarea nav aside form dialog "
                    "menu footer".split())
-#: Elements that hold others, so that a missing end tag inside them does no harm.
+#: Elements without an end.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose end tag may be missing, and those whose start then ends them.
+IMPLIED = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+#: Elements that hold others: an end tag of another kind inside them closes nothing around them.
 HOLDERS = HIDDEN | frozenset("article main section div header ul ol table".split())
 #: Words in an element's class, id or role that mark it as not part of the article.
-NOT_CONTENT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
+NOT_CONTENT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comment(?:s|[_-]?(?:list|area|form|section|thread))?|consent|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
                          r"newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: Least content of the text outside articles, or of the longest article, as a share of the other's.
 SHARE = 0.5
@@ -52,14 +57,23 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.text.clear()
 
+    def end_implied(self, tag: str) -> None:
+        """Close the elements that the start of another one ends."""
+        for k in range(len(self.open) - 1, -1, -1):
+            if tag in IMPLIED.get(self.open[k][0], ()):
+                del self.open[k:]
+            elif self.open[k][0] in HOLDERS:
+                break
+
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
         elif tag in ("br", "td", "th", "img"):
             self.text.append(" ")
-        if tag not in HOLDERS:
+        if tag in VOID or tag in ("html", "body"):
             return
+        self.end_implied(tag)
         _, hidden, region = self.open[-1] if self.open else ("", False, 0)
         if tag in ("article", "main"):
             hidden = hidden and any(t in ("aside", "template", "dialog") for t, _, _ in self.open)
@@ -86,6 +100,8 @@ class _Lines(HTMLParser):
             if self.open[k][0] == tag:
                 del self.open[k:]
                 break
+            if tag not in HOLDERS and self.open[k][0] in HOLDERS:
+                break
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
@@ -111,6 +127,8 @@ def main_text(html: str | None) -> str:
     ratio = _smooth(np.array([len(t) for t in texts]) / np.maximum(tags, 1))
     content = ratio >= min(ratio.std(), ratio.max())
     regions = np.array(regions)
+    if len(np.unique(regions[regions > 0])) == 1:
+        return "\n".join(t for t, r in zip(texts, regions) if r)
     sizes = np.bincount(regions, content * np.array([len(t) for t in texts]))
     outside, inside = sizes[0], sizes[1:].max(initial=0)
     keep = np.zeros(len(texts), bool)
