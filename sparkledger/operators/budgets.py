@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.functions.core import add_months, live, month_text
-from sparkledger.functions.store import materialize
+from sparkledger.functions.tree import root_paths
 from sparkledger.sources.tables import MONEY
 
 
@@ -33,16 +33,11 @@ def budget_targets(items: DataFrame, targets: DataFrame, categories: DataFrame)
 
 
 def _with_subcategories(items: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each item with its own category and all below it; one join per level of the tree."""
-    children = categories.select("book_id", F.col("parent_id").alias("category_id"), F.col("id").alias("_child"))
-    level = items.select("book_id", "item_id", "category_id")
-    covered = level
-    while True:
-        level = materialize(level.join(children, ["book_id", "category_id"])
-                            .select("book_id", "item_id", F.col("_child").alias("category_id")))
-        if level.isEmpty():
-            return covered
-        covered = covered.unionByName(level)
+    """Each item with its own category and all below it."""
+    below = root_paths(categories.select("book_id", "id", "parent_id"), "id").select(
+        "book_id", F.explode("path.id").alias("category_id"), F.col("id").alias("_below"))
+    return (items.select("book_id", "item_id", "category_id").join(below, ["book_id", "category_id"])
+            .select("book_id", "item_id", F.col("_below").alias("category_id")))
 
 
 def budget_vs_actual(items: DataFrame, targets: DataFrame, categories: DataFrame, splits_base: DataFrame,

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.asof import asof_lookup
 from sparkledger.functions.core import epoch_date, live, month_text, pct, rnd
 from sparkledger.operators.rates import convert, latest_fx
+from sparkledger.sources.tables import MONEY
 
 UNITS_EPS = 0.000001
 
@@ -56,27 +57,38 @@ def holdings(positions: DataFrame, latest: DataFrame, base: DataFrame) -> DataFr
     return h.withColumn("value_base", rnd(F.col("value") * F.col("fx_rate"), 2)).select(*HOLDING_COLUMNS)
 
 
+def _until_next(changes: DataFrame, keys: list[str], total: Column, name: str) -> DataFrame:
+    """The running total after each month with a change, and the month of the next change as ``_next``."""
+    months = Window.partitionBy(*keys).orderBy("_month")
+    return changes.select(*keys, "_month", F.lead("_month").over(months).alias("_next"),
+                          total.over(months.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(name))
+
+
+def _months(first: str, next_: str, end: str) -> Column:
+    """One row per month from ``first`` up to the one before ``next_``, none after ``end``."""
+    last = F.least(F.add_months(next_, -1), end)
+    return F.explode(F.when(F.col(first) <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+
+
 def monthly_balances(acc_view: DataFrame, tx_view: DataFrame, rates: DataFrame, base: DataFrame,
                      as_of: dt.date) -> DataFrame:
     """Every account's running cash balance at each month end of its book.
 
     Months run from the book's first non-scheduled transaction to the later
     of its last one and ``as_of``. Amounts are summed per account and month
-    first; the running sum then spans only that account's months.
+    first. A balance holds from its month up to the account's next change, and
+    each account's own rows are spread over those months.
     """
     tx = tx_view.where(F.col("kind") != "scheduled")
-    rng = tx.groupBy("book_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    months = rng.select("book_id", F.explode(F.sequence(
-        F.trunc("_lo", "month"), F.trunc(F.greatest("_hi", F.lit(as_of)), "month"),
-        F.expr("INTERVAL 1 MONTH"))).alias("_month"))
-    spine = acc_view.select("book_id", F.col("id").alias("account_id"), F.col("name").alias("account"),
-                            "type", "currency", "is_investment", "is_liability").join(months, "book_id")
-    sums = (tx.groupBy("book_id", "account_id", F.trunc("date", "month").alias("_month"))
-            .agg(F.sum("amount").alias("_m")))
-    w = (Window.partitionBy("book_id", "account_id").orderBy("_month")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    bal = (spine.join(sums, ["book_id", "account_id", "_month"], "left")
-           .withColumn("balance", F.sum(F.coalesce("_m", F.lit(0))).over(w).cast("decimal(18,2)"))
+    span = tx.groupBy("book_id").agg(F.trunc(F.min("date"), "month").alias("_first"),
+                                     F.trunc(F.greatest(F.max("date"), F.lit(as_of)), "month").alias("_end"))
+    acc = acc_view.select("book_id", F.col("id").alias("account_id"), F.col("name").alias("account"),
+                          "type", "currency", "is_investment", "is_liability").join(span, "book_id")
+    opening = acc.select("book_id", "account_id", F.col("_first").alias("_month"), F.lit(0).cast(MONEY).alias("amount"))
+    changes = (tx.where(F.col("date").isNotNull()).select("book_id", "account_id", F.trunc("date", "month").alias("_month"), "amount")
+               .unionByName(opening).groupBy("book_id", "account_id", "_month").agg(F.sum("amount").alias("_m")))
+    bal = (_until_next(changes, ["book_id", "account_id"], F.sum("_m"), "balance").join(acc, ["book_id", "account_id"])
+           .withColumn("_month", _months("_month", "_next", "_end")).withColumn("balance", F.col("balance").cast(MONEY))
            .withColumn("month_end", F.last_day("_month")))
     bal = convert(bal, rates, base, "month_end", "balance", "balance_base")
     return bal.select("book_id", month_text("_month").alias("month"), "month_end", "account_id", "account",
@@ -163,8 +175,8 @@ def net_worth_history(balances: DataFrame, open_accts: DataFrame, inv: DataFrame
     """Month-end net worth in the base currency from ``start``'s month on.
 
     Cash is the month-end balance of open accounts. Securities are rebuilt
-    from trade units: each position's spine starts at its first trade, units
-    are a running sum over its months, valued at the last live quote stamped
+    from trade units: a position's units hold from one trade to the next and
+    are spread over the months between, valued at the last live quote stamped
     before the next month (no later fallback) and converted at month end.
     """
     start_month = start.replace(day=1)
@@ -181,12 +193,10 @@ def net_worth_history(balances: DataFrame, open_accts: DataFrame, inv: DataFrame
              .groupBy("book_id", "account_id", "security_id", "currency", "_month")
              .agg(F.sum("units").alias("_moved")))
     keys = ["book_id", "account_id", "security_id", "currency"]
-    first = moves.groupBy(*keys).agg(F.min("_month").alias("_first_trade"))
-    spine = first.join(months, "book_id").where(F.col("_month") >= F.col("_first_trade")).drop("_first_trade")
-    w = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = (spine.join(moves, keys + ["_month"], "left")
-             .withColumn("_units", F.sum(F.coalesce("_moved", F.lit(0))).over(w))
-             .where((F.col("_month") >= F.lit(start_month)) & (F.abs("_units") > UNITS_EPS)))
+    end = months.groupBy("book_id").agg(F.max("_month").alias("_end"))
+    cells = (_until_next(moves, keys, F.sum("_moved"), "_units").where(F.abs("_units") > UNITS_EPS).join(end, "book_id")
+             .withColumn("_month", F.greatest("_month", F.lit(start_month)))
+             .withColumn("_month", _months("_month", "_next", "_end")).withColumn("month_end", F.last_day("_month")))
     q = (live(price_quotes).where(F.col("zclosingprice").isNotNull())
          .select("book_id", F.col("zsecurity").alias("security_id"),
                  F.trunc(epoch_date("zquotedate"), "month").alias("_qmonth"),
@@ -194,7 +204,7 @@ def net_worth_history(balances: DataFrame, open_accts: DataFrame, inv: DataFrame
          .groupBy("book_id", "security_id", "_qmonth")
          .agg(F.max_by("zclosingprice", F.struct("zquotedate", "z_pk")).alias("_price")))
     cells = asof_lookup(cells, q, [F.col("book_id"), F.col("security_id")], ["book_id", "security_id"],
-                        F.col("_month"), "_qmonth", "_price", "_price", fallback_earliest=False, monthly=True)
+                        F.col("_month"), "_qmonth", "_price", "_price", fallback_earliest=False)
     cells = cells.withColumn("_value", F.col("_units") * F.col("_price"))
     cells = convert(cells, rates, base, "month_end", None)
     secv = (cells.groupBy("book_id", "_month")

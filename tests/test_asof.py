@@ -22,10 +22,10 @@ def _brute(series, key, day, fallback):
     return pts[0][1] if fallback else None
 
 
-def _run(spark, series, facts, fallback, monthly=False):
+def _run(spark, series, facts, fallback):
     s = spark.createDataFrame(series, "k string, date date, v double")
     f = spark.createDataFrame(facts, "fid int, k string, d date")
-    out = asof_lookup(f, s, [F.col("k")], ["k"], F.col("d"), "date", "v", "val", fallback, monthly)
+    out = asof_lookup(f, s, [F.col("k")], ["k"], F.col("d"), "date", "v", "val", fallback)
     assert out.columns == ["fid", "k", "d", "val"]
     return {r.fid: r.val for r in out.collect()}
 
@@ -64,8 +64,8 @@ def test_repeated_facts_all_kept(spark):
     assert len(got) == 50 and set(got.values()) == {1.5}
 
 
-def test_monthly_steps(spark):
+def test_values_at_month_starts(spark):
     series = [("A", dt.date(2024, 1, 1), 1.0), ("A", dt.date(2024, 4, 1), 4.0)]
     facts = [(1, "A", dt.date(2024, 3, 1)), (2, "A", dt.date(2024, 4, 1)), (3, "A", dt.date(2024, 9, 1))]
-    got = _run(spark, series, facts, fallback=True, monthly=True)
+    got = _run(spark, series, facts, fallback=True)
     assert got == {1: 1.0, 2: 4.0, 3: 4.0}
