@@ -118,8 +118,8 @@ def mix(documents: DataFrame, weights: list[float], id_col: str = "doc_id", text
     random within each partition, so a document moves once.
     """
     taken = (mixture(documents, weights, id_col, text_col, source_col, seed, levels).where("copies > 0")
-             .select(F.col(id_col).alias("_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"),
-                     F.col("shard").alias("_shard"), "place")
-             .withColumn("_place", F.xxhash64("place", "_copy")).drop("place").hint("shuffle_hash"))
-    return (documents.join(taken, F.col(id_col) == F.col("_id")).sortWithinPartitions("_shard", "_place")
-            .select(*(documents[c] for c in documents.columns)))
+             .select(F.col(id_col).alias("id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "shard", "place")
+             .withColumn("place", F.xxhash64("place", "copy")).drop("copy").hint("shuffle_hash"))
+    # whole rows in one column, so that no name of theirs can clash
+    rows = documents.select(F.col(id_col).alias("id"), F.struct("*").alias("row"))
+    return rows.join(taken, "id").sortWithinPartitions("shard", "place").select("row.*")
