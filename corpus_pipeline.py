@@ -16,23 +16,29 @@ from sparkledger.llm.links import new_folder, stored
 from sparkledger.llm.queries import SOURCE_WEIGHTS
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose id is not among those found; their columns may have any names."""
+    out = found.select(F.col("doc_id").alias("doc_id"))
+    return docs.join(out, docs["doc_id"] == out["doc_id"], "left_anti")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, takes for good."""
     statistics = stored(quality.document_statistics(docs))
     model = quality.fit_quality(statistics, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(statistics.where(model.score() < 0.5).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, statistics.where(model.score() < 0.5))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    copies = ngram_join.near_duplicate_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = ngram_join.near_duplicate_groups(docs).where("component_id <> doc_id")
+    return _without(docs, copies)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    found = decontaminate.benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
