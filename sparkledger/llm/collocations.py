@@ -48,10 +48,12 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Words of a batch in steps, with hashes of each word and its language, with the next, and with the next two."""
     langs = batch.column("lang").dictionary_encode()
     codes = langs.indices.to_numpy(zero_copy_only=False)
+    # batches number their languages differently, so hashes take the name
+    names = np.concatenate([span_hashes(data, offsets[:-1], offsets[1:], exact=True) for *_, data, offsets in chunks(langs.dictionary)] or [np.zeros(0, np.uint64)])
     for row, end, data, offsets in chunks(batch.column("text"), STEP_BYTES):
         starts, ends, text, follows = _words(data, offsets)
         with np.errstate(over="ignore"):
-            words = span_hashes(data, starts, ends) * np.uint64(3) + codes[row:end][text].astype(np.uint64)
+            words = span_hashes(data, starts, ends) * np.uint64(3) + names[codes[row:end][text]]
             pairs = mix(words * np.uint64(5) + np.roll(words, -1))
             triples = mix(pairs * np.uint64(7) + np.roll(words, -2))
         yield data, starts, ends, codes[row:end][text], follows, words, pairs, triples, langs.dictionary

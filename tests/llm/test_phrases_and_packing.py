@@ -55,6 +55,19 @@ def test_collocations_equal_brute_force(spark):
         assert got == plain_collocations([(r.text, r.lang) for r in df.collect()], at_least, top)
 
 
+def test_languages_that_come_in_another_order_later_keep_their_own_counts(spark):
+    texts = ["new york is here", "new york is far", "der zug nach york", "new york"] * 30
+    rows = [(t, lang) for k, t in enumerate(texts) for lang in (("en", "de", None) if k < 60 else ("fr", None, "de", "en"))]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string").coalesce(1)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        got = {tuple(r) for r in collocations.collocations(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert got == plain_collocations(rows, 10, 2000)
+
+
 def test_collocations_of_an_empty_table(spark):
     assert collocations.collocations(documents(spark, ["x"]).where("false")).count() == 0
 
