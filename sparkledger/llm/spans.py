@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from sparkledger.functions.core import bound
+
 _SPAN = "array<struct<start:int,end:int,text:string>>"
 #: Matches that are placed together.
 BLOCK = 256
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is computed once, however often lambda functions in it read the value."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _placed(pairs: Column, first: Column) -> Column:
     """Spans of matches that come with the gap before each; the first gap starts at ``first``."""
     def add(state: Column, pair: Column) -> Column:

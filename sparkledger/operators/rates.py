@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.functions.asof import asof_lookup
-from sparkledger.functions.core import RATE, epoch_date, live, rnd
+from sparkledger.functions.core import RATE, bound, epoch_date, live, rnd
 from sparkledger.operators.entities import BASE_CURRENCY_SQL
 from sparkledger.operators.normalize import LEDGER_CTES_SQL
 from sparkledger.sources.rate_payloads import PARSE_CHART_RATES_SQL, PARSE_DAILY_RATES_SQL, READ_RATE_CSV_SQL
@@ -136,15 +136,58 @@ def select_rate_series(required: DataFrame, series: DataFrame, as_of: dt.date,
 
 
 def provider_rows(selected: DataFrame, series: DataFrame) -> DataFrame:
-    """The chosen provider series copied to each book that needs the pair."""
-    chosen = selected.where(F.col("provider").isNotNull()).select("book_id", "from_ccy", "to_ccy", "provider")
-    return chosen.join(series, ["from_ccy", "to_ccy", "provider"]).select(*RATE_COLUMNS)
+    """The chosen provider series copied to each book that needs the pair.
+
+    There are few pairs but many books: copies are made where the books are, so
+    that no task makes all those of a pair. The series do not grow with the books.
+    """
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = (selected.where(F.col("provider").isNotNull()).select("book_id", "from_ccy", "to_ccy", "provider")
+              .repartition(tasks, "book_id", "from_ccy", "to_ccy"))
+    return chosen.join(F.broadcast(series), ["from_ccy", "to_ccy", "provider"]).select(*RATE_COLUMNS)
 
 
 def primary_rates(providers: DataFrame, fx_quotes: DataFrame) -> DataFrame:
-    """Provider rows and book quotes merged: provider, then inverted, then direct quote."""
-    prov = providers.withColumn("_prio", F.lit(0)).withColumn("_pk", F.lit(None).cast("long"))
-    return _best(prov.unionByName(book_rate_candidates(fx_quotes)))
+    """Provider rows and book quotes merged: provider, then inverted, then direct quote.
+
+    ``providers`` has one row per book, pair and date. Only the quotes, which are
+    few, are compared with each other and looked up among them.
+    """
+    quotes = book_rates(fx_quotes)
+    keys = [F.col(k).alias(f"_q_{k}") for k in RATE_COLUMNS[:4]]
+    quoted = quotes.select(*keys)
+    same = [providers[k].eqNullSafe(quoted[f"_q_{k}"]) for k in RATE_COLUMNS[:4]]
+    return providers.unionByName(_missing_in(quotes, providers.join(quoted, same, "left_semi")))
+
+
+def _by_day(rates: DataFrame) -> DataFrame:
+    """One row per book and date with all its rates in ``_day``: what is derived from them needs no other rates."""
+    return rates.groupBy("book_id", "date").agg(F.collect_list(F.struct("from_ccy", "to_ccy", "rate", "source")).alias("_day"))
+
+
+def _absent(derived: Column, day: Column) -> Column:
+    """The derived rates that fit the rate column and whose pair has no rate that day (NULL codes match NULL)."""
+    known = lambda r: F.exists(day, lambda x: x["from_ccy"].eqNullSafe(r["from_ccy"]) & x["to_ccy"].eqNullSafe(r["to_ccy"]))
+    return F.filter(derived, lambda r: r["rate"].isNotNull() & ~known(r))
+
+
+def _rate(from_ccy: Column, to_ccy: Column, rate: Column, source: Column) -> Column:
+    return F.struct(from_ccy.alias("from_ccy"), to_ccy.alias("to_ccy"), rate.alias("rate"), source.alias("source"))
+
+
+def _inverses(day: Column) -> Column:
+    inverse = lambda r: _rate(r["to_ccy"], r["from_ccy"], _inverse(r["rate"]), F.concat(r["source"], F.lit("-derived")))
+    return _absent(F.transform(F.filter(day, lambda r: r["rate"] > 0), inverse), day)
+
+
+def _crosses(day: Column) -> Column:
+    """Rates through ``base_currency``; a rate without a date meets no other."""
+    def pairs(to_base: Column) -> Column:
+        cross = lambda a, b: _rate(a["from_ccy"], b["from_ccy"], F.round(a["rate"] / b["rate"], 12).try_cast(RATE), F.lit("cross-derived"))
+        return F.flatten(F.transform(to_base, lambda a: F.transform(
+            F.filter(to_base, lambda b: (a["from_ccy"] != b["from_ccy"]) & (b["rate"] > 0)), lambda b: cross(a, b))))
+
+    return _absent(bound(F.filter(day, lambda r: (r["to_ccy"] == F.col("base_currency")) & F.col("date").isNotNull()), pairs), day)
 
 
 def inverse_rates(primary: DataFrame) -> DataFrame:
@@ -152,10 +195,7 @@ def inverse_rates(primary: DataFrame) -> DataFrame:
 
     An inverse that does not fit the rate column is left out.
     """
-    inv = primary.where(F.col("rate") > 0).select(
-        "book_id", F.col("to_ccy").alias("from_ccy"), F.col("from_ccy").alias("to_ccy"), "date",
-        _inverse(F.col("rate")).alias("rate"), F.concat("source", F.lit("-derived")).alias("source"))
-    return _missing_in(inv.where("rate is not null"), primary)
+    return _by_day(primary).select("book_id", "date", F.inline(_inverses(F.col("_day")))).select(*RATE_COLUMNS)
 
 
 def cross_rates(rates: DataFrame, base: DataFrame) -> DataFrame:
@@ -164,15 +204,8 @@ def cross_rates(rates: DataFrame, base: DataFrame) -> DataFrame:
     One hop, through the book's own base only. A rate that does not fit the
     rate column is left out.
     """
-    b = base.where(F.col("base_currency").isNotNull()).select("book_id", F.col("base_currency").alias("to_ccy"))
-    to_base = rates.join(b, ["book_id", "to_ccy"]).select("book_id", "date", "from_ccy", "rate")
-    a = to_base.select("book_id", "date", F.col("from_ccy").alias("_a"), F.col("rate").alias("_ra"))
-    c = to_base.select("book_id", "date", F.col("from_ccy").alias("_b"), F.col("rate").alias("_rb"))
-    pairs = (a.join(c, ["book_id", "date"]).where((F.col("_a") != F.col("_b")) & (F.col("_rb") > 0))
-             .select("book_id", F.col("_a").alias("from_ccy"), F.col("_b").alias("to_ccy"), "date",
-                     F.round(F.col("_ra") / F.col("_rb"), 12).try_cast(RATE).alias("rate"),
-                     F.lit("cross-derived").alias("source")))
-    return _missing_in(pairs.where("rate is not null"), rates)
+    days = _by_day(rates).join(base.select("book_id", "base_currency"), "book_id")
+    return days.select("book_id", "date", F.inline(_crosses(F.col("_day")))).select(*RATE_COLUMNS)
 
 
 def merge_rates(providers: DataFrame, fx_quotes: DataFrame, base: DataFrame) -> DataFrame:
@@ -182,8 +215,9 @@ def merge_rates(providers: DataFrame, fx_quotes: DataFrame, base: DataFrame) ->
 
 def derive_rates(primary: DataFrame, base: DataFrame) -> DataFrame:
     """Primary rows plus inverse rows, plus cross rows through each book's base."""
-    with_inverse = primary.unionByName(inverse_rates(primary))
-    merged = with_inverse.unionByName(cross_rates(with_inverse, base))
+    days = _by_day(primary).join(base.select("book_id", "base_currency"), "book_id", "left")
+    with_inverse = F.concat("_day", _inverses(F.col("_day")))
+    merged = days.select("book_id", "date", F.inline(bound(with_inverse, lambda day: F.concat(day, _crosses(day)))))
     return merged.where(F.col("rate") > 0).select(*RATE_COLUMNS)
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
 from sparkledger.operators import entities as E
 from sparkledger.operators import normalize as N
 from sparkledger.operators import rates as X
@@ -102,6 +104,16 @@ def test_csv_rates_skip_malformed_lines(spark):
     assert (rej.dropped_lines, rej.lines) == (3, 5)
 
 
+def test_copies_of_a_series_are_made_by_many_tasks(spark):
+    days = [("EUR", "USD", dt.date(2026, 1, 1) + dt.timedelta(days=k), decimal.Decimal(k + 1), "frankfurter", "frankfurter") for k in range(30)]
+    series = spark.createDataFrame(days, "from_ccy string, to_ccy string, date date, rate decimal(19,12), source string, provider string")
+    books = spark.range(400).selectExpr("id as book_id", "'EUR' as from_ccy", "'USD' as to_ccy", "'frankfurter' as provider")
+    quotes = spark.createDataFrame([], RAW_SCHEMAS["fx_quotes"])
+    rates = X.primary_rates(X.provider_rows(books.coalesce(1), series), quotes)
+    tasks = [r["count"] for r in rates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 400 * 30 and max(tasks) < 400 * 30 / 4
+
+
 def test_inverse_and_cross_rates(spark):
     d = dt.date(2026, 1, 1)
     rows = [(1, "EUR", "USD", d, decimal.Decimal("2.0"), "book"),
