@@ -16,8 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.functions.core import bound
 from sparkledger.llm.links import stored
-from sparkledger.llm.spans import bound, meets, spans, tagged, written
+from sparkledger.llm.spans import meets, spans, tagged, written
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
@@ -34,8 +35,6 @@ LOOSE_ADDRESS = (r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,64}\x20?[\[(]at[\])]\x20?
 CONTEXT = r"(?i)(?:phone|tel|call|mobile|fax|contact|e-?mail|card|visa|iban|ssn|passport|address|mr|mrs|dr|name)\W{0,4}(?:\w+\W{1,3}){0,2}$"
 #: Code points in a piece of text that contexts are read from.
 PIECE = 512
-#: Most candidates that the trees are trained on, chosen by a hash.
-TRAINING_ROWS = 20_000
 #: Share of accepted held-out candidates that must be right.
 PRECISION = 0.98
 FEATURES = ["digits", "length", "groups", "longest_group", "has_at", "letters", "has_space", "has_dot", "has_dash", "announced", "after_letter"]
@@ -75,18 +74,23 @@ def _features() -> list[Column]:
 
 
 def _accepted(candidates: DataFrame) -> DataFrame:
-    """The loose candidates that trained trees accept; none where there is too little to learn from."""
-    part = F.pmod(F.xxhash64("id", "start"), F.lit(5))
-    sample = stored(candidates.where("known").withColumn("part", part).orderBy(F.xxhash64("start", "id", "end"), "id", "start").limit(TRAINING_ROWS))
-    counts = {r["right"]: r["count"] for r in sample.where("part > 0").groupBy("right").count().collect()}
+    """The loose candidates that trained trees accept; none where there is too little to learn from.
+
+    All known candidates count. Those with equal features are one row, which
+    weighs as much as there are of them.
+    """
+    training = F.pmod(F.xxhash64("id", "start"), F.lit(5)) > 0
+    known = stored(candidates.where("known").groupBy(training.alias("training"), "right", *FEATURES).agg(F.count("*").alias("n"))
+                   .sortWithinPartitions("training", "right", *FEATURES))
+    counts = {r["right"]: r["n"] for r in known.where("training").groupBy("right").agg(F.sum("n").alias("n")).collect()}
     if min(counts.get(True, 0), counts.get(False, 0)) < 20:
         return candidates.where("false").select("id", "start", "end")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, seed=3).fit(
-        vectors.transform(sample.where("part > 0").withColumn("label", F.col("right").cast("double"))))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=12, maxDepth=4, seed=3).fit(
+        vectors.transform(known.where("training").withColumns({"label": F.col("right").cast("double"), "weight": F.col("n").cast("double")})))
     score = lambda df: trees.transform(vectors.transform(df)).withColumn("score", vector_to_array("probability")[1])
-    steps = score(sample.where("part = 0")).groupBy(F.floor(F.col("score") * 50).alias("step")).agg(
-        F.count("*").alias("n"), F.count_if("right").alias("good")).orderBy(F.desc("step")).collect()
+    steps = score(known.where("not training")).groupBy(F.floor(F.col("score") * 50).alias("step")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("right"), F.col("n")).otherwise(0)).alias("good")).orderBy(F.desc("step")).collect()
     least, n, good = 1.01, 0, 0
     for row in steps:
         n, good = n + row["n"], good + row["good"]

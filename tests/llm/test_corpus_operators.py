@@ -268,6 +268,14 @@ def test_local_phone_numbers_are_learned_from_full_ones(spark):
     assert not any(rows[k] for k in range(300)) and not rows[303] and not rows[304]
 
 
+def test_few_wrong_candidates_among_many_still_teach_the_trees(spark):
+    kind = "case when id < 80000 then 'right' when id < 80040 then 'wrong' else 'loose' end"  # made up for this test
+    candidates = spark.range(80_050).selectExpr(
+        "id", "1 as start", "9 as end", f"{kind} = 'right' as right", f"{kind} <> 'loose' as known",
+        *(f"double({kind} <> 'wrong') as {name}" for name in personal_data.FEATURES))
+    assert personal_data._accepted(candidates).count() == 10
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = ODD + [running_text(k // 2, 80) for k in range(60)]
     rows = {r.doc_id: r for r in spot_signatures.edit_fingerprints(docs(spark, texts)).collect()}
