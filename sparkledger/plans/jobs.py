@@ -143,10 +143,12 @@ def build_ledger_views(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out:
 
     Each relation is one table, which a rerun replaces whole: a book that no
     longer has rows keeps none of its old ones. Relations with no rows for a
-    book still report 0.
+    book still report 0. Transactions and split lines, from which most others
+    derive, are stored first, under ``shared``.
     """
     root = output_dir(spark, out, "views")
     lg = Ledger.load(spark, path, as_of=as_of)
+    lg.keep(f"{root}/shared", "transactions_full", "lines")
     accepted = lg.accepted
     rels = ledger_relations(lg)
     counts = []
