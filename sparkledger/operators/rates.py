@@ -268,8 +268,9 @@ def convert(facts: DataFrame, rates: DataFrame, base: DataFrame, date_col: str,
     """
     f = facts.join(base.select("book_id", "base_currency"), "book_id", "left")
     same = F.col("currency") == F.col("base_currency")
+    into_base = rates.join(base.select("book_id", F.col("base_currency").alias("to_ccy")), ["book_id", "to_ccy"], "left_semi")
     f = asof_lookup(
-        f, rates.select("book_id", "from_ccy", "to_ccy", "date", "rate"),
+        f, into_base.select("book_id", "from_ccy", "to_ccy", "date", "rate"),
         [F.col("book_id"), F.when(~same, F.col("currency")), F.col("base_currency")],
         ["book_id", "from_ccy", "to_ccy"], F.col(date_col), "date", "rate", "_fx", fallback_earliest)
     f = f.withColumn("fx_rate", F.when(same, F.lit(1).cast(RATE)).otherwise(F.col("_fx").cast(RATE))).drop("_fx")

@@ -98,11 +98,14 @@ RATE_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("
                             T.StructField("from_ccy", T.StringType()), T.StructField("to_ccy", T.StringType())])
 
 
-def _write_rates(rates: DataFrame, where: str) -> None:
-    """Store a rate table with one folder per book and pair, sorted by date, so that readers open only what they need."""
+def _write_rates(rates: DataFrame, where: str, folders: bool = False) -> None:
+    """Store a rate table sorted by book, pair and date; with ``folders``, each book and pair has its own.
+
+    Many books make very many folders, so only a table that others look into has them.
+    """
     keys = ["book_id", "from_ccy", "to_ccy"]
-    (rates.repartition(*keys).sortWithinPartitions(*keys, "date")
-     .write.mode("overwrite").partitionBy(*keys).parquet(where))
+    writer = rates.repartition(*keys).sortWithinPartitions(*keys, "date").write.mode("overwrite")
+    (writer.partitionBy(*keys) if folders else writer).parquet(where)
 
 
 def _read_rates(spark, where: str) -> DataFrame:
@@ -120,7 +123,7 @@ def sync_rates(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, out: str | N
     root = output_dir(spark, out, "rates")
     lg = Ledger.of(spark, path, as_of=as_of, rate_preferences=preferences)
     rates = lg.rates.join(lg.accepted, "book_id", "left_semi")
-    _write_rates(rates, f"{root}/rates")
+    _write_rates(rates, f"{root}/rates", folders=True)
     stored = _read_rates(spark, f"{root}/rates")
     X.rate_coverage(stored).write.mode("overwrite").parquet(f"{root}/coverage")
     S.csv_rejects(lg.payloads).write.mode("overwrite").parquet(f"{root}/payload_rejects")
