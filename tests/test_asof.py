@@ -69,3 +69,16 @@ def test_values_at_month_starts(spark):
     facts = [(1, "A", dt.date(2024, 3, 1)), (2, "A", dt.date(2024, 4, 1)), (3, "A", dt.date(2024, 9, 1))]
     got = _run(spark, series, facts, fallback=True)
     assert got == {1: 1.0, 2: 4.0, 3: 4.0}
+
+
+def test_facts_are_not_shuffled_for_the_bounds_of_few_series(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        s = spark.createDataFrame([("A", D0, 1.0)], "k string, date date, v double")
+        f = spark.createDataFrame([(1, "A", D0)], "fid int, k string, d date")
+        out = asof_lookup(f, s, [F.col("k")], ["k"], F.col("d"), "date", "v", "val")
+        assert out._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == 1
+        assert [r.val for r in out.collect()] == [1.0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

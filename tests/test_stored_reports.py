@@ -86,6 +86,7 @@ def test_published_files_equal_the_reports(spark):
     counts = {r.report: r.row_count for r in jobs.publish_reports(spark, book, out=out, reports=chosen + [R.old_uncleared, R.possible_duplicates]).collect()}
     assert counts["spending_by_payee"] == counts["realized_gains"] == counts["possible_duplicates"] == 0
     assert counts["net_worth_history"] == 13 and counts["old_uncleared"] == 4
+    assert any(name.endswith(".parquet") for name in os.listdir(f"{out}/relations/rates"))  # reports open no file per book and pair
     for report in (R.net_worth_history, R.old_uncleared):
         want = report(spark, book)
         where = f"{out}/reports/{report.__name__}"
