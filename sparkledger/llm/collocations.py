@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +91,8 @@ def _edges(sketch: Sketch):
 
         def put_out() -> pa.RecordBatch:
             _, times, langs, phrases = held.pop()
-            return pa.RecordBatch.from_arrays([langs, phrases, pa.array(times)], ["lang", "edge", "n"])
+            edges = pa.RecordBatch.from_arrays([langs, phrases, pa.array(times)], ["lang", "edge", "n"])
+            return edges.take(pc.array_sort_indices(phrases))  # neighbours begin alike, so shuffled rows compress better
 
         for batch in batches:
             for data, starts, ends, codes, follows, words, pairs, triples, langs in _parsed(batch):

@@ -18,6 +18,24 @@ def _cells(hashes: tuple[np.ndarray, ...], width: int) -> list[np.ndarray]:
     return [(h & np.uint64(width - 1)).astype(np.int64) + k * width for k, h in enumerate(hashes)]
 
 
+def _compress(data: np.ndarray) -> bytes:
+    """Compressed without a search for repeats, as hashes leave none."""
+    to = zlib.compressobj(1, strategy=zlib.Z_HUFFMAN_ONLY)
+    return to.compress(data.tobytes()) + to.flush()
+
+
+def _pack(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Which cells have a count, a bit each, and the counts of these: most cells are empty."""
+    some = counts > 0
+    return _compress(np.packbits(some)), _compress(counts[some])
+
+
+def _unpack(cells: bytes, packed: bytes) -> np.ndarray:
+    counts = np.unpackbits(np.frombuffer(zlib.decompress(cells), np.uint8))
+    counts[counts > 0] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return counts
+
+
 def _count(hashes: Hashes, rows: int, times: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(rows * width, np.uint8)  # up to ``times``
@@ -28,7 +46,8 @@ def _count(hashes: Hashes, rows: int, times: int, width: int):
         for k in range(0, len(counts), _SLICE):
             part = counts[k:k + _SLICE]
             if part.any():
-                yield pa.RecordBatch.from_pydict({"slice": [k // _SLICE], "counts": [zlib.compress(part.tobytes(), 1)]})
+                cells, packed = _pack(part)
+                yield pa.RecordBatch.from_pydict({"slice": [k // _SLICE], "cells": [cells], "counts": [packed]})
     return run
 
 
@@ -41,8 +60,8 @@ def _add_up(times: int):
             return pa.RecordBatch.from_pydict({"slice": [at], "bits": [np.packbits(total >= times).tobytes()]})
 
         for batch in batches:
-            for k, raw in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-                part = np.frombuffer(zlib.decompress(raw), np.uint8)
+            for k, cells, packed in zip(*(batch.column(c).to_pylist() for c in ("slice", "cells", "counts"))):
+                part = _unpack(cells, packed)
                 if k == at:
                     total = np.minimum(total + part, times)
                     continue
@@ -65,7 +84,7 @@ class Sketch:
 
     def __init__(self, table: DataFrame, hashes: Hashes, rows: int, times: int, values: int, most_cells: int = 1 << 26):
         self.width = max(_SLICE, min(1 << (most_cells // rows).bit_length() - 1, 1 << int(values).bit_length()))
-        slices = (table.mapInArrow(_count(hashes, rows, times, self.width), "slice long, counts binary")
+        slices = (table.mapInArrow(_count(hashes, rows, times, self.width), "slice long, cells binary, counts binary")
                   .repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up(times), "slice long, bits binary"))
         bits = np.zeros(rows * self.width // 8, np.uint8)
         for row in slices.collect():

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sparkledger.llm import collocations, packing, prefix_trie
+from sparkledger.llm import collocations, packing, prefix_trie, sketch
 from sparkledger.llm.sketch import Sketch
 
 DOCS = "doc_id long, text string, lang string, id long, n int, w1 string, edge string"
@@ -164,3 +164,11 @@ def test_solved_repeats_use_up_a_histogram():
     repeats = packing.solve_repeats(ways, histogram)
     used = np.bincount(ways[:, :3].ravel(), (ways[:, 3:] * repeats[:, None]).ravel(), minlength=65)
     assert (repeats >= 0).all() and np.abs(used - histogram)[1:].sum() < histogram.sum()
+
+
+def test_a_sketch_with_few_counts_is_packed_to_less_than_half_a_bit_a_cell():
+    rng = np.random.default_rng(3)
+    counts = np.where(rng.random(1 << 16) < 0.06, rng.integers(1, 3, 1 << 16), 0).astype(np.uint8)
+    packed = sketch._pack(counts)
+    assert (sketch._unpack(*packed) == counts).all()
+    assert sum(map(len, packed)) < len(counts) / 16
