@@ -8,7 +8,9 @@ occurs as often as edges leave it, and a word as often as edges begin with it.
 
 Most runs of two or three words are rare. A sketch of all of them tells these
 first. An edge is then cut short before the word that makes it rare, as if the
-piece ended there: few edges are shuffled, and no frequent count changes.
+piece ended there: few edges are shuffled, and no frequent count changes. Edges
+are dealt to parts by the node that they leave, and those of a part travel as
+one sorted text, which compresses well.
 """
 
 from __future__ import annotations
@@ -60,9 +62,14 @@ def _parsed(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield data, starts, ends, codes[row:end][text], follows, words, pairs, triples, langs.dictionary
 
 
+def _after(flags: np.ndarray) -> np.ndarray:
+    """The flag of the next word."""
+    return np.r_[flags[1:], False][:len(flags)]
+
+
 def _run_hashes(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     for *_, follows, _, pairs, triples, _ in _parsed(batch):
-        yield (np.concatenate([pairs[follows], triples[follows & np.r_[follows[1:], False][:len(follows)]]]),)
+        yield (np.concatenate([pairs[follows], triples[follows & _after(follows)]]),)
 
 
 def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,32 +86,41 @@ def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.nd
     return out[keep], stops[last] - np.arange(1, len(last) + 1)
 
 
-def _edges(sketch: Sketch):
+def _edges(sketch: Sketch, parts: int):
+    """Edges in lines, one row for those of the same part and language that a task has met ``n`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, pa.Array]] = []
 
         def merge() -> None:
             keys, first, own = np.unique(np.concatenate([h[0] for h in held]), return_index=True, return_inverse=True)
             times = np.bincount(own, np.concatenate([h[1] for h in held])).astype(np.int64)
-            langs, phrases = (pa.concat_arrays([h[k] for h in held]).take(pa.array(first)) for k in (2, 3))
-            held[:] = [(keys, times, langs, phrases)]
+            part = np.concatenate([h[2] for h in held])[first]
+            langs, phrases = (pa.concat_arrays([h[k] for h in held]).take(pa.array(first)) for k in (3, 4))
+            held[:] = [(keys, times, part, langs, phrases)]
 
         def put_out() -> pa.RecordBatch:
-            _, times, langs, phrases = held.pop()
-            edges = pa.RecordBatch.from_arrays([langs, phrases, pa.array(times)], ["lang", "edge", "n"])
-            return edges.take(pc.array_sort_indices(phrases))  # neighbours begin alike, so shuffled rows compress better
+            _, times, part, langs, phrases = held.pop()
+            order = pc.array_sort_indices(phrases).to_numpy()
+            groups = np.stack([times, langs.dictionary_encode().indices.to_numpy(), part])[:, order]
+            within = np.lexsort(groups)
+            order, groups = order[within], groups[:, within]
+            first = np.flatnonzero(np.r_[True, (groups[:, 1:] != groups[:, :-1]).any(axis=0)])
+            lines = pa.ListArray.from_arrays(pa.array(np.r_[first, len(order)], pa.int32()), phrases.take(pa.array(order)))
+            return pa.RecordBatch.from_arrays([pa.array(groups[2, first]), langs.take(pa.array(order[first])), pc.binary_join(lines, "\n"), pa.array(groups[0, first])],
+                                              ["part", "lang", "edges", "n"])
 
         for batch in batches:
             for data, starts, ends, codes, follows, words, pairs, triples, langs in _parsed(batch):
                 if not len(starts):
                     continue
                 two = follows & sketch.often((pairs,))
-                three = two & np.r_[follows[1:], False] & sketch.often((triples,))
-                keys = np.select([three, two], [triples, pairs], mix(words))
+                three = two & _after(two) & sketch.often((triples,))  # frequent only if both its nodes are
+                nodes = np.where(two, pairs, mix(words))
+                keys, part = np.where(three, triples, nodes), (nodes % np.uint64(parts)).astype(np.int64)
                 keys, first, times = np.unique(keys, return_index=True, return_counts=True)
                 text, stops = _joined(data, starts, ends, first, 1 + two[first].astype(np.int64) + three[first])
                 phrases = pa.Array.from_buffers(pa.string(), len(first), [None, pa.py_buffer(np.r_[0, stops].astype(np.int32)), pa.py_buffer(text)])
-                held.append((keys, times, langs.take(pa.array(codes[first])), phrases))
+                held.append((keys, times, part[first], langs.take(pa.array(codes[first])), phrases))
                 if sum(len(h[0]) for h in held) > HELD_EDGES:
                     merge()
                     if len(held[0][0]) > 0.8 * HELD_EDGES:
@@ -116,16 +132,23 @@ def _edges(sketch: Sketch):
 
 
 def phrase_graph(documents: DataFrame, at_least: int = 10) -> DataFrame:
-    """The graph's edges: lang, edge (one to three words joined by spaces) and n, how often it occurs.
+    """The graph's nodes: lang, w1, w2, n, how often they occur, and ``edges``, the words ``w3`` that follow ``n`` times.
 
-    An edge of fewer than three words ends a piece, or stands before a word with
-    which it would occur fewer than ``at_least`` times. The language of a document
-    without one is ``und``. Null texts are empty.
+    Only edges that occur ``at_least`` times are listed. Without ``w2``, the word
+    ends a piece or stands before one with which it would occur less often. The
+    language of a document without one is ``und``. Null texts are empty.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     characters = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     sketch = Sketch(texts, _run_hashes, 1, at_least, characters // 6)
-    return texts.mapInArrow(_edges(sketch), "lang string, edge string, n long").groupBy("lang", "edge").agg(F.sum("n").alias("n"))
+    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = (texts.mapInArrow(_edges(sketch, parts), "part long, lang string, edges string, n long").repartition("part")
+             .select("part", "lang", F.explode(F.split("edges", "\n")).alias("edge"), "n")
+             .groupBy("part", "lang", F.substring_index("edge", " ", 2).alias("node"), "edge").agg(F.sum("n").alias("n")))
+    listed = F.when((F.col("edge") != F.col("node")) & (F.col("n") >= at_least), F.struct(F.substring_index("edge", " ", -1).alias("w3"), "n"))
+    words = F.split("node", " ")
+    return (edges.groupBy("part", "lang", "node").agg(F.sum("n").alias("n"), F.collect_list(listed).alias("edges"))
+            .select("lang", F.get(words, 0).alias("w1"), F.get(words, 1).alias("w2"), "n", "edges"))
 
 
 def compact_paths(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -170,13 +193,12 @@ def collocations(documents: DataFrame, at_least: int = 10, top: int = 2000) -> D
     phrase, then by its text. Columns: lang, rank, phrase, a, l, r, n (words of
     the language) and score.
     """
-    words = F.split("edge", " ")
-    graph = stored(phrase_graph(documents, at_least).select("lang", F.get(words, 0).alias("w1"), F.get(words, 1).alias("w2"), F.get(words, 2).alias("w3"), "n"))
+    graph = stored(phrase_graph(documents, at_least))
     total = graph.groupBy("lang").agg(F.sum("n").alias("n"))
     often = F.col("n") >= at_least
     single = stored(graph.groupBy("lang", "w1").agg(F.sum("n").alias("n")).where(often))
-    nodes = stored(graph.where("w2 is not null").groupBy("lang", "w1", "w2").agg(F.sum("n").alias("n")).where(often))
-    paths = stored(compact_paths(graph.where("w3 is not null").where(often), nodes))
+    nodes = graph.where("w2 is not null").where(often).select("lang", "w1", "w2", "n")
+    paths = stored(compact_paths(graph.select("lang", "w1", "w2", F.inline("edges")), nodes))
 
     # counts of three words, read from the paths; the nodes within a path occur in it alone
     at = F.sequence(F.lit(0), F.size("words") - 3)

@@ -72,6 +72,12 @@ def test_collocations_of_an_empty_table(spark):
     assert collocations.collocations(documents(spark, ["x"]).where("false")).count() == 0
 
 
+def test_nodes_hold_their_frequent_edges(spark):
+    df = documents(spark, ["new york city"] * 40 + ["new york times"] * 3, ["en"])
+    graph = {(r.w1, r.w2, r.n, tuple(tuple(e) for e in r.edges)) for r in collocations.phrase_graph(df).collect()}
+    assert graph == {("new", "york", 43, (("city", 40),)), ("york", "city", 40, ()), ("york", None, 3, ()), ("city", None, 40, ()), ("times", None, 3, ())}
+
+
 def test_paths_join_edges_that_follow_each_other(spark):
     graph = spark.createDataFrame([("en", *w.split(), 7) for w in ("a b c", "b c d", "c d e", "p q r", "q r p", "r p q")], "lang string, w1 string, w2 string, w3 string, n long")
     nodes = graph.select("lang", "w1", "w2", "n")
